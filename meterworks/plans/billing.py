@@ -55,7 +55,7 @@ def current_invoices(t: TableFolder, store: Store) -> tuple[DataFrame, DataFrame
 
 def current_events(t: TableFolder, store: Store, exclude_commit: str | None = None) -> DataFrame:
     """Usage events: the input history plus events the ingest jobs stored."""
-    stored = store.read("usage_events", exclude_commit=exclude_commit).drop("event_month")
+    stored = store.read("usage_events", exclude_commit=exclude_commit).drop("event_month", "batch_id")
     return t.usage_events.unionByName(stored)
 
 

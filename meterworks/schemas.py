@@ -48,7 +48,9 @@ LINE = T.StructType([T.StructField("tier_index", I, True), T.StructField("descri
 # Tables the jobs write into the store, beyond the input tables above.
 STORE_TABLES: dict[str, T.StructType] = {
     "usage_events": _struct(*[(f.name, f.dataType) for f in TABLES["usage_events"].fields],
-                            ("event_month", T.DateType())),
+                            ("event_month", T.DateType()), ("batch_id", S)),
+    "window_events": _struct(("id", S), ("customer_id", S), ("timestamp", TS), ("units", L),
+                             ("status", S), ("event_month", T.DateType())),
     "processed_events": _struct(("request_id", S), ("processed_at", TS)),
     "batch_receipts": _struct(("batch_id", S), ("seq", L), ("customer_id", S), ("outcome", S),
                               ("reason", S), ("accepted", L), ("duplicate", L)),
