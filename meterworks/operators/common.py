@@ -17,12 +17,14 @@ def zero():
 def unique_events(events: DataFrame, *columns: str) -> DataFrame:
     """Usage events with exact copies removed (copies share their ``id``).
 
-    Only the requested columns travel through the shuffle; partial aggregation
-    collapses copies inside each task first, so a large group of copies costs no more
-    than one row per task.
+    Copies are equal in every column, so the rows are made distinct over ``id`` and the
+    requested columns. Every kept column is then a grouping key, which lets Catalyst
+    push later filters (time ranges, status) below the aggregate into the Parquet scan.
+    Only these columns travel through the shuffle, and partial aggregation collapses
+    copies inside each task first, so a large group of copies costs one row per task.
     """
     cols = list(dict.fromkeys(("id",) + columns)) if columns else events.columns
-    return events.select(*cols).dropDuplicates(["id"])
+    return events.select(*cols).distinct()
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

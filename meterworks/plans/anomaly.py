@@ -49,7 +49,7 @@ def detect_anomalies(spark: SparkSession, tables_dir: str, store: Store | None =
     t = TableFolder(spark, tables_dir)
     st = _store(spark, store)
     commit = "anomalies-" + commit_key(instant(as_of).isoformat())
-    invoices, _ = current_invoices(t, st)
+    invoices, _ = current_invoices(t, st, exclude_commit=commit)
     found = anomalies.detect_anomalies(recent_windows(t, as_of), invoices,
                                        current_flags(t, st, exclude_commit=commit),
                                        windows_built_at, as_of)

@@ -24,26 +24,29 @@ def commit_key(*parts) -> str:
     return hashlib.sha256("|".join(str(p) for p in parts).encode()).hexdigest()[:16]
 
 
-def current_invoices(t: TableFolder, store: Store) -> tuple[DataFrame, DataFrame]:
+def current_invoices(t: TableFolder, store: Store,
+                     exclude_commit: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Invoices and line items as stored: the input tables plus invoices the jobs wrote,
-    with the latest status, total and line overrides applied."""
-    inv = t.invoices.unionByName(store.read("invoices"))
+    with the latest status, total and line overrides applied. ``exclude_commit`` leaves
+    out the changes of a commit that is being rewritten."""
+    x = exclude_commit
+    inv = t.invoices.unionByName(store.read("invoices", exclude_commit=x))
     lines = (t.invoice_line_items.withColumn("tier_index", F.lit(None).cast("int"))
-             .unionByName(store.read("invoice_line_items")))
-    status = store.read("invoice_status_changes")
+             .unionByName(store.read("invoice_line_items", exclude_commit=x)))
+    status = store.read("invoice_status_changes", exclude_commit=x)
     if store.has("invoice_status_changes"):
         last = (status.groupBy("invoice_id").agg(F.max(F.struct("seq", "status")).alias("_s"))
                 .select(F.col("invoice_id").alias("id"), F.col("_s.status").alias("_new_status")))
         inv = (inv.join(last, "id", "left")
                .withColumn("status", F.coalesce("_new_status", "status")).drop("_new_status"))
     if store.has("invoice_total_changes"):
-        tot = (store.read("invoice_total_changes").groupBy("invoice_id")
+        tot = (store.read("invoice_total_changes", exclude_commit=x).groupBy("invoice_id")
                .agg(F.max(F.struct("seq", "new_total")).alias("_t"))
                .select(F.col("invoice_id").alias("id"), F.col("_t.new_total").alias("_new_total")))
         inv = (inv.join(tot, "id", "left")
                .withColumn("total_minor", F.coalesce("_new_total", "total_minor")).drop("_new_total"))
     if store.has("line_overrides"):
-        ov = (store.read("line_overrides").groupBy("item_id")
+        ov = (store.read("line_overrides", exclude_commit=x).groupBy("item_id")
               .agg(F.max(F.struct("seq", "total_minor", "overridden_at")).alias("_o"))
               .select(F.col("item_id").alias("id"), F.col("_o.total_minor").alias("_nt"),
                       F.col("_o.overridden_at").alias("_na")))

@@ -125,7 +125,7 @@ def stream_payments(spark: SparkSession, tables_dir: str, store: Store | None =
     def handle(batch: DataFrame, batch_id: int) -> None:
         commit = f"stream-{batch_id:012d}"
         prior = st.read("webhook_deliveries", exclude_commit=commit)
-        invoices, _ = current_invoices(t, st)
+        invoices, _ = current_invoices(t, st, exclude_commit=commit)
         out = st.stage(ledger.payment_outcomes(batch, invoices, secret, prior),
                        f"payments-{commit}")
         firsts = out.filter(F.col("outcome").isin("applied", "no_change"))
