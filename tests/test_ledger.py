@@ -188,3 +188,20 @@ def test_payment_and_credit_reruns_change_nothing(spark, dataset):
     assert c1 == c2
     assert st.read("credits").groupBy("idempotency_key").count().filter("count > 1").count() == 0
     assert st.read("audit_log").count() == st.read("credits").count()
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_key_change_results_match_step_by_step(spark, dataset):
+    from meterworks.plans.ingest import key_change_results
+    from meterworks.sources.tables import TableFolder
+    tables = str(data_root() / dataset)
+    t = TableFolder(spark, tables)
+    keys = [r.asDict() for r in t.api_keys.collect()]
+    changes = sorted((r.asDict() for r in t.key_changes.collect()), key=lambda c: c["seq"])
+    want, state = {}, {k["id"]: dict(k) for k in keys}
+    for c in changes:
+        before = {k: dict(v) for k, v in state.items()}
+        state = keys_loop(list(before.values()), [c])
+        want[c["seq"]] = "applied" if state != before else "refused"
+    got = {r.seq: r.result for r in key_change_results(spark, tables).collect()}
+    assert got == want
