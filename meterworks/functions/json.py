@@ -16,26 +16,6 @@ RFC3339_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt][0-9]{2}:[0-9]{2}:[0-9]{2}"
                    r"(\.[0-9]+)?([Zz]|[+-][0-9]{2}:[0-9]{2})$")
 
 
-def variant_type(expr_sql: str) -> str:
-    return f"schema_of_variant({expr_sql})"
-
-
-def is_object_sql(v: str) -> str:
-    return f"startswith(schema_of_variant({v}), 'OBJECT')"
-
-
-def field_is_string_sql(v: str, field: str) -> str:
-    return f"schema_of_variant(variant_get({v}, '$.{field}')) = 'STRING'"
-
-
-def field_is_integer_sql(v: str, field: str) -> str:
-    return f"schema_of_variant(variant_get({v}, '$.{field}')) = 'BIGINT'"
-
-
-def string_field_sql(v: str, field: str) -> str:
-    return f"variant_get({v}, '$.{field}', 'string')"
-
-
 def rfc3339_instant(text: Column) -> Column:
     """UTC instant of RFC 3339 text, or null when the text is not RFC 3339."""
     return F.when(text.rlike(RFC3339_PATTERN), F.try_to_timestamp(text))

@@ -135,7 +135,7 @@ def late_adjustments(spark: SparkSession, tables_dir: str, review_threshold: int
 
 
 def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows breaking the store's uniqueness, reference, value and required-field rules."""
+    """Rows breaking the store's uniqueness, foreign-key, value and required-field rules."""
     t = TableFolder(spark, tables_dir)
     return reconcile.constraint_violations(t.customers, t.api_keys, t.price_plans,
                                            t.plan_assignments, t.usage_events, t.invoices,

@@ -157,3 +157,29 @@ def test_monthly_invoice_rerun_adds_nothing(spark, dataset):
     totals = (lines.groupBy("invoice_id").agg(F.sum("total_minor").alias("t"))
               .join(stored, F.col("invoice_id") == stored.id).filter(F.col("t") != F.col("total_minor")))
     assert totals.count() == 0
+
+
+def test_period_units_same_with_and_without_hour_rollup(spark):
+    from meterworks.operators.reconcile import hour_aligned, units_in_invoice_periods
+    cols = ("id string, request_id string, customer_id string, api_key_id string, endpoint string, "
+            "units bigint, timestamp timestamp, status string")
+    ev = spark.createDataFrame([
+        ("e1", "r1", "c", "k", "/a", 5, datetime(2026, 5, 31, 23, 59, 59), "normal"),
+        ("e2", "r2", "c", "k", "/a", 7, datetime(2026, 6, 1, 0, 0), "normal"),
+        ("e2", "r2", "c", "k", "/a", 7, datetime(2026, 6, 1, 0, 0), "normal"),
+        ("e3", "r3", "c", "k", "/a", 11, datetime(2026, 6, 15, 10, 30), "late"),
+        ("e4", "r4", "c", "k", "/a", 13, datetime(2026, 7, 1, 0, 0), "normal")], cols)
+    inv_cols = ("id string, customer_id string, period_start timestamp, period_end timestamp, "
+                "status string, total_minor bigint, created_at timestamp")
+    aligned = spark.createDataFrame([("i", "c", datetime(2026, 6, 1), datetime(2026, 7, 1), "issued", 0,
+                                      datetime(2026, 7, 1))], inv_cols)
+    odd = spark.createDataFrame([("i", "c", datetime(2026, 6, 1), datetime(2026, 6, 15, 10, 15), "issued", 0,
+                                  datetime(2026, 7, 1))], inv_cols)
+    assert hour_aligned(aligned) and not hour_aligned(odd)
+    for inv in (aligned, odd):
+        a = units_in_invoice_periods(ev, inv, aligned=True).collect() if hour_aligned(inv) else None
+        b = units_in_invoice_periods(ev, inv, aligned=False).collect()
+        if a is not None:
+            assert [tuple(r) for r in a] == [tuple(r) for r in b]
+    assert [tuple(r) for r in units_in_invoice_periods(ev, aligned).collect()] == [("i", 7, 11)]
+    assert [tuple(r) for r in units_in_invoice_periods(ev, odd).collect()] == [("i", 7, None)]
