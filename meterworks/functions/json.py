@@ -6,16 +6,8 @@ tells a JSON number from a string, so well-formedness is decided JVM-side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Canonical 8-4-4-4-12 hexadecimal UUID text.
 UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
 # RFC 3339 date-time: date, 'T', time, optional fraction, then 'Z' or a numeric offset.
 RFC3339_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt][0-9]{2}:[0-9]{2}:[0-9]{2}"
                    r"(\.[0-9]+)?([Zz]|[+-][0-9]{2}:[0-9]{2})$")
-
-
-def rfc3339_instant(text: Column) -> Column:
-    """UTC instant of RFC 3339 text, or null when the text is not RFC 3339."""
-    return F.when(text.rlike(RFC3339_PATTERN), F.try_to_timestamp(text))
