@@ -18,8 +18,18 @@ from meterworks.operators.common import unique_events, zero
 
 
 
-def first_page(df: DataFrame, order: list, limit: int) -> DataFrame:
-    """Top ``limit`` rows in ``order`` with a 1-based ``rank``."""
+def first_page(df: DataFrame, order: list, limit: int, after: tuple | None = None,
+               keys: tuple[str, str] | None = None) -> DataFrame:
+    """Top ``limit`` rows in ``order`` with a 1-based ``rank``.
+
+    With a cursor ``after = (time, id)`` and its ``keys`` column names, only rows
+    strictly below the cursor in ``(time, id)`` order are paged (keyset paging; the
+    next page's cursor is the last row's pair).
+    """
+    if after is not None:
+        ts, tie = keys
+        at = F.lit(instant(after[0]))
+        df = df.filter((F.col(ts) < at) | ((F.col(ts) == at) & (F.col(tie) < F.lit(after[1]))))
     top = df.orderBy(*order).limit(limit)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
@@ -28,13 +38,19 @@ def count_of(df: DataFrame):
     return df.select(F.count("*")).scalar()
 
 
-def list_customers(customers: DataFrame, limit: int = 100) -> DataFrame:
+def list_customers(customers: DataFrame, limit: int = 100, after: tuple | None = None) -> DataFrame:
+    """A page of customers, newest sign-ups first, with the total count."""
     order = [F.col("created_at").desc(), F.col("id").desc()]
-    p = first_page(customers, order, limit)
+    p = first_page(customers, order, limit, after, ("created_at", "id"))
     return p.select("rank", "id", "name", "email", "created_at",
                     count_of(customers).alias("total"))
 
 
+def invoice_lines(lines: DataFrame, invoice_id: str) -> DataFrame:
+    """The line items of one invoice, any status, by line id; an unknown id gives none."""
+    return lines.filter(F.col("invoice_id") == F.lit(invoice_id)).orderBy("id")
+
+
 def search_customers(customers: DataFrame, text: str) -> DataFrame:
     """Literal, case-insensitive substring match on name or email."""
     needle = F.lower(F.lit(text))
@@ -173,28 +189,37 @@ def events_by_hour(events: DataFrame, as_of) -> DataFrame:
                     peak.alias("peak_hour"))
 
 
-def list_all_invoices(invoices: DataFrame, customers: DataFrame, limit: int = 100) -> DataFrame:
+def list_all_invoices(invoices: DataFrame, customers: DataFrame, limit: int = 100,
+                      after: tuple | None = None) -> DataFrame:
+    """A page of invoices of known customers, newest first, with names and the total."""
     names = customers.select(F.col("id").alias("customer_id"), F.col("name").alias("customer_name"))
     known = invoices.join(names.select("customer_id"), "customer_id", "left_semi")
-    p = first_page(known, [F.col("created_at").desc(), F.col("id").desc()], limit)
+    p = first_page(known, [F.col("created_at").desc(), F.col("id").desc()], limit, after,
+                   ("created_at", "id"))
     return p.join(names, "customer_id", "inner").select(
         "rank", "id", "customer_id", "customer_name", "period_start", "status", "total_minor",
         "created_at", count_of(known).alias("total"))
 
 
-def list_all_credits(credits: DataFrame, customers: DataFrame, limit: int = 100) -> DataFrame:
+def list_all_credits(credits: DataFrame, customers: DataFrame, limit: int = 100,
+                     after: tuple | None = None) -> DataFrame:
+    """A page of credits, newest first (creating request's seq breaks ties), with names."""
     names = customers.select(F.col("id").alias("customer_id"), F.col("name").alias("customer_name"))
     known = credits.join(names.select("customer_id"), "customer_id", "left_semi")
-    p = first_page(known, [F.col("created_at").desc(), F.col("seq").desc()], limit)
+    p = first_page(known, [F.col("created_at").desc(), F.col("seq").desc()], limit, after,
+                   ("created_at", "seq"))
     return p.join(names, "customer_id", "inner").select(
         "rank", "idempotency_key", "customer_id", "customer_name", "amount_minor", "reason",
         "created_by", "created_at", count_of(known).alias("total"))
 
 
-def list_anomalies(flags: DataFrame, customers: DataFrame, limit: int = 100) -> DataFrame:
+def list_anomalies(flags: DataFrame, customers: DataFrame, limit: int = 100,
+                   after: tuple | None = None) -> DataFrame:
+    """A page of all flags, newest first, with names; the total counts open flags only."""
     names = customers.select(F.col("id").alias("customer_id"), F.col("name").alias("customer_name"))
     known = flags.join(names.select("customer_id"), "customer_id", "left_semi")
-    p = first_page(known, [F.col("flagged_at").desc(), F.col("id").desc()], limit)
+    p = first_page(known, [F.col("flagged_at").desc(), F.col("id").desc()], limit, after,
+                   ("flagged_at", "id"))
     open_total = known.select(F.count_if(F.col("resolved_at").isNull())).scalar()
     return p.join(names, "customer_id", "inner").select(
         "rank", "id", "customer_id", "customer_name", "signal_type", "value", "threshold",

@@ -183,3 +183,20 @@ def test_period_units_same_with_and_without_hour_rollup(spark):
             assert [tuple(r) for r in a] == [tuple(r) for r in b]
     assert [tuple(r) for r in units_in_invoice_periods(ev, aligned).collect()] == [("i", 7, 11)]
     assert [tuple(r) for r in units_in_invoice_periods(ev, odd).collect()] == [("i", 7, None)]
+
+
+def test_keyset_pages_cover_every_row_once(spark):
+    from meterworks.operators.reports import list_customers
+    rows = [(f"c{i:03d}", f"n{i}", f"e{i}", datetime(2026, 1, 1 + i % 5)) for i in range(23)]
+    cust = spark.createDataFrame(rows, "id string, name string, email string, created_at timestamp")
+    seen, after = [], None
+    while True:
+        page = list_customers(cust, limit=5, after=after).orderBy("rank").collect()
+        if not page:
+            break
+        assert all(p.total == 23 for p in page)
+        seen += [p.id for p in page]
+        after = (page[-1].created_at, page[-1].id)
+    assert sorted(seen) == sorted(r[0] for r in rows) and len(seen) == len(set(seen))
+    want = [r[0] for r in sorted(rows, key=lambda r: (r[3], r[0]), reverse=True)]
+    assert seen == want
