@@ -64,3 +64,15 @@ def store_root(spark: SparkSession) -> str:
     if root:
         return root
     return os.path.join(checkpoint_dir(spark), "meterworks-store", uuid.uuid4().hex)
+
+
+def materialize(df, label: str = "stage"):
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the plan once and keeps
+    the columnar format, so later branches read the result instead of recomputing it.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), "meterworks-stage", f"{label}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
