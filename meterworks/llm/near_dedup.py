@@ -3,9 +3,9 @@
 Every text becomes its set of word shingles. One hash function splits the hash range into
 bins and keeps each bin's minimum; bins that stay empty borrow from a bin drawn for them, so
 that short texts get full signatures too. Runs of bins form bands, and documents that agree
-on a band share a bucket. In a bucket, members are compared only with one central member
-(the hub), so a bucket of n documents costs n - 1 comparisons. Members that the hub does not
-settle meet other hubs in later passes, until two passes in a row find no further link.
+on a band share a bucket. In a bucket, members are compared only with a few central members
+(the hubs), so comparisons grow with the number of members, not of pairs. Members that the hubs do
+not settle meet other hubs in the next pass, until a pass finds no further link.
 Every link is confirmed on the full shingle sets.
 """
 
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.llm.components import components
@@ -24,6 +24,7 @@ from meterworks.llm.text import chunks, mix, multipliers, shingle_sets
 
 BANDS, BAND_ROWS = 32, 4
 BINS = BANDS * BAND_ROWS
+HUBS = 4    # members of a bucket with whom all others are compared in one pass
 
 #: Row i: the order in which bin i looks for a bin to borrow from, itself first.
 _LENDERS = np.argsort(mix(np.arange(BINS * BINS, dtype=np.uint64)).reshape(BINS, BINS), axis=1)
@@ -138,15 +139,14 @@ def _links(docs: DataFrame, shared: DataFrame, size: int, percent: int, scratch:
     full = scratch.keep(full.mapInArrow(_full_sets(size), "id long, shingles binary"))
     open_slots = scratch.keep(shared.join(members, "id").select("bucket", "id", "company", F.col("id").alias("root")))
     links = tried = None
-    turn = idle = 0
-    while idle < 2:
-        # A hub differs from turn to turn, but stays near the middle.
-        luck = 1 + turn * F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(1024)) / 1024
+    turn = 0
+    while True:
+        # Hubs differ from turn to turn, but stay near the middle.
         hubs = (open_slots.groupBy("bucket")
-                .agg(F.max(F.struct((F.col("company") / luck).alias("rank"), "id", "root")).alias("hub"))
-                .select("bucket", F.col("hub.id").alias("hub"), F.col("hub.root").alias("hub_root")))
-        pairs = (open_slots.join(hubs, "bucket").where("root != hub_root")
-                 .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
+                .agg(F.array_distinct(F.array(*(_hub(turn + i) for i in range(HUBS)))).alias("hubs")))
+        pairs = (open_slots.join(hubs, "bucket").select("id", "root", F.explode("hubs").alias("hub"))
+                 .where("root != hub.root")
+                 .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct())
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = scratch.keep(pairs)
@@ -155,19 +155,22 @@ def _links(docs: DataFrame, shared: DataFrame, size: int, percent: int, scratch:
         found = scratch.keep(pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y")
                              .mapInArrow(_confirmed(percent), "a long, b long"))
         links = found if links is None else links.unionByName(found)
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        turn += 1
         if found.isEmpty():
-            idle += 1
-            continue
-        idle = 0
+            return links
+        tried = pairs if tried is None else tried.unionByName(pairs)
+        turn += HUBS
         roots = components(links, scratch).withColumnRenamed("root", "new")
         named = scratch.keep(open_slots.join(roots, "id", "left")
                              .select("bucket", "id", "company", F.coalesce("new", "id").alias("root")))
         # Buckets whose members are all connected by now are done.
         mixed = named.groupBy("bucket").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r != s")
         open_slots = scratch.keep(named.join(mixed.select("bucket"), "bucket", "left_semi"))
-    return links
+
+
+def _hub(turn: int) -> Column:
+    """The member with most company; from the second turn on, luck has a say."""
+    luck = 1 + turn * F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(1024)) / 1024
+    return F.max_by(F.struct("id", "root"), F.struct(F.col("company") / luck, "id"))
 
 
 def document_components(spark: SparkSession, tables: str) -> DataFrame:
