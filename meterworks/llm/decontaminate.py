@@ -7,6 +7,9 @@ are joined, and each hit is extended to its full window in the document's own te
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from meterworks.llm.expressions import ascii_lower, let, positions
 from meterworks.llm.scratch import Scratch
 
 WINDOW_WORDS, RUN_WORDS = 10, 5
+RUNS_IN_WINDOW = WINDOW_WORDS - RUN_WORDS + 1
 NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -22,17 +26,48 @@ def word_list(text: Column) -> Column:
     return F.array_remove(F.split(ascii_lower(F.coalesce(text, F.lit(""))), NO_WORD), "")
 
 
-def chosen_runs(words: Column) -> Column:
-    """For each window of the text, by its place: where its chosen run begins, and the run's hash."""
-    runs_in_window = WINDOW_WORDS - RUN_WORDS + 1
-    hashes = F.transform(positions(F.size(words) - RUN_WORDS + 1), lambda i: F.xxhash64(F.slice(words, i, RUN_WORDS)))
+def _hash(x: Column, y: Column) -> Column:
+    return F.xxhash64(x, y)
+
+
+def _least(x: Column, y: Column) -> Column:
+    return F.least(x, y)
+
+
+def _with_later(values: Column, steps: int, merge: Callable[[Column, Column], Column]) -> Column:
+    """Each value merged with the one ``steps`` places on, or with null past the end."""
+    return F.zip_with(values, F.slice(values, steps + 1, F.size(values)), merge)
+
+
+def _first(values: Column, n: Column) -> Column:
+    return F.slice(values, 1, F.greatest(n, F.lit(0)))
+
 
-    def choice(all_runs: Column) -> Column:
-        return F.transform(positions(F.size(words) - WINDOW_WORDS + 1), lambda i: let(
-            F.slice(all_runs, i, runs_in_window),
+def run_hashes(words: Column) -> Column:
+    """The hash of the five words from each place on, put together from hashes of pairs."""
+    return let(F.transform(words, lambda w: F.xxhash64(w)), lambda one:
+               let(_with_later(one, 1, _hash), lambda two:
+                   let(_with_later(two, 2, _hash), lambda four:
+                       _first(F.zip_with(four, F.slice(one, RUN_WORDS, F.size(one)), _hash),
+                              F.size(one) - RUN_WORDS + 1))))
+
+
+def least_runs(words: Column) -> Column:
+    """The distinct least hashes of all windows of six runs, which are ten words each."""
+    return let(run_hashes(words), lambda runs:
+               let(_with_later(runs, 1, _least), lambda two:
+                   let(_with_later(two, 2, _least), lambda four:
+                       F.array_distinct(_first(_with_later(four, 2, _least), F.size(runs) - RUNS_IN_WINDOW + 1)))))
+
+
+def chosen_runs(words: Column) -> Column:
+    """For each window of the text, by its place: where its least run begins, and the run's hash."""
+    def choice(runs: Column) -> Column:
+        return F.transform(positions(F.size(runs) - RUNS_IN_WINDOW + 1), lambda i: let(
+            F.slice(runs, i, RUNS_IN_WINDOW),
             lambda near: let(F.array_min(near), lambda least: F.struct(
                 (i + F.array_position(near, least) - 1).cast("int").alias("at"), least.alias("run")))))
-    return let(hashes, choice)
+    return let(run_hashes(words), choice)
 
 
 def _item_windows(items: DataFrame, short_items: bool) -> DataFrame:
@@ -78,15 +113,24 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, short_items: bool = True)
     index = scratch.keep(_item_windows(items.where("item_id is not null"), short_items))
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
 
-    worded = docs.select("row", word_list(F.col("text")).alias("words"))
     words = F.col("words")
-    runs = worded.select("row", F.explode(F.array_distinct(chosen_runs(words))).alias("r")).select("row", "r.at", "r.run")
     spans = [r["span"] for r in index.where(F.col("span") < WINDOW_WORDS).select("span").distinct().collect()]
-    for span in spans:  # at most nine: items too short for a window are looked up whole
-        one = worded.select("row", F.posexplode(F.transform(
+
+    def short_runs(worded: DataFrame) -> list[DataFrame]:
+        """Items too short for a window are looked up whole, at every place; at most nine lengths."""
+        return [worded.select("row", F.posexplode(F.transform(
             positions(F.size(words) - span + 1), lambda i: F.xxhash64(F.lit(2), F.slice(words, i, span)))).alias("at", "run"))
-        runs = runs.unionByName(one.select("row", (F.col("at") + 1).alias("at"), "run"))
+            .select("row", (F.col("at") + 1).alias("at"), "run") for span in spans]
+
+    # Most documents share no run with any item, and need no places.
+    worded = docs.select("row", word_list(F.col("text")).alias("words"))
+    values = [worded.select("row", F.explode(least_runs(words)).alias("run")), *(r.drop("at") for r in short_runs(worded))]
+    touched = scratch.keep(reduce(DataFrame.unionByName, values)
+                           .join(index.select("run").distinct(), "run", "left_semi").select("row").distinct())
 
+    worded = docs.join(touched, "row", "left_semi").select("row", word_list(F.col("text")).alias("words"))
+    places = worded.select("row", F.explode(F.array_distinct(chosen_runs(words))).alias("r")).select("row", "r.at", "r.run")
+    runs = reduce(DataFrame.unionByName, [places, *short_runs(worded)])
     start = F.col("at") - F.col("lead")
     hits = (runs.join(index, "run").where(start >= 1)
             .groupBy("row").agg(F.collect_set(F.struct(start.alias("start"), "span", "window", "item_id")).alias("hits")))
