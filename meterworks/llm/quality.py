@@ -19,7 +19,7 @@ WORD_BITS = 15            # hashed words: 2 ** WORD_BITS features
 STEPS_PER_STATISTIC = 24  # intervals into which each statistic is divided
 FACTORS = 8
 SAMPLE_ROWS = 6000        # labelled documents to learn from, at most about this many
-EPOCHS, BATCH, RATE, PENALTY = 12, 128, 0.05, 1e-5
+STEPS, BATCH, RATE, PENALTY = 600, 128, 0.05, 1e-5
 
 _KINDS = np.zeros((6, 256), bool)
 _KINDS[0, ord("A"):ord("Z") + 1] = True
@@ -33,9 +33,12 @@ FEATURES = (1 << WORD_BITS) + STATISTICS * STEPS_PER_STATISTIC
 
 
 def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Sums of ``values`` between consecutive bounds."""
-    total = np.concatenate([np.zeros((1, *values.shape[1:])), np.cumsum(values, axis=0, dtype=np.float64)])
-    return total[bounds[1:]] - total[bounds[:-1]]
+    """Sums of ``values`` between consecutive bounds, which cover all values."""
+    total = np.zeros((len(bounds) - 1, *values.shape[1:]))
+    filled = bounds[1:] > bounds[:-1]
+    if filled.any():
+        total[filled] = np.add.reduceat(values, bounds[:-1][filled], axis=0, dtype=np.float64)
+    return total
 
 
 def features(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -97,8 +100,9 @@ def fit(texts: pa.Array, good: np.ndarray) -> Machine:
         rows += [(word[a:b], s) for a, b, s in zip(bounds, bounds[1:], steps)]
     importance = np.where(good == 1, 0.5 / good.mean(), 0.5 / (1 - good.mean()))
     pace_w, pace_v = np.full(FEATURES, 1e-6), np.full(FEATURES, 1e-6)
-    for _ in range(EPOCHS):
-        for batch in np.array_split(chance.permutation(len(rows)), -(-len(rows) // BATCH)):
+    n_batches = -(-len(rows) // BATCH)
+    for _ in range(-(-STEPS // n_batches)):
+        for batch in np.array_split(chance.permutation(len(rows)), n_batches):
             word = np.concatenate([rows[i][0] for i in batch])
             count = np.array([len(rows[i][0]) for i in batch])
             steps = np.stack([rows[i][1] for i in batch])
