@@ -145,7 +145,7 @@ def overridden_lines(accepted: DataFrame) -> DataFrame:
     """Per line: final total (highest seq), overridden_at, previous_total, accepted_count."""
     g = (accepted.groupBy("item_id", "invoice_id")
          .agg(F.max(F.struct("seq", "total_minor", "received_at")).alias("_l"),
-              F.first("stored_total").alias("previous_total"), F.count("*").alias("accepted_count")))
+              F.min_by("stored_total", "seq").alias("previous_total"), F.count("*").alias("accepted_count")))
     return g.select("item_id", "invoice_id", F.col("_l.total_minor").alias("total_minor"),
                     F.col("_l.received_at").alias("overridden_at"), "previous_total",
                     "accepted_count")

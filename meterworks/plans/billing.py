@@ -156,7 +156,7 @@ def build_hourly_windows(spark: SparkSession, tables_dir: str, store: Store | No
     """
     t = TableFolder(spark, tables_dir)
     st = _store(spark, store)
-    fresh = st.stage(metering.hourly_windows(t.usage_events), "windows-" + commit_key("hourly"))
+    fresh = st.stage(metering.hourly_windows(current_events(t, st)), "windows-" + commit_key("hourly"))
     merge_into_window_store(st, fresh, "hourly")
     return fresh
 
@@ -170,28 +170,35 @@ def merge_into_window_store(st: Store, fresh: DataFrame, label: str) -> None:
     st.replace_partitions("usage_windows", merged, "window_month", "merge-" + label)
 
 
-def _write_invoices(st: Store, new: DataFrame, commit: str) -> DataFrame:
-    """Write lines first, then headers, both under one deterministic commit.
+def _known_invoices(t: TableFolder, st: Store) -> DataFrame:
+    """Every invoice in the input or issued by an earlier run, as it was issued."""
+    issued = st.read("issued_invoices").withColumn("created_at", F.col("period_end"))
+    return t.invoices.unionByName(issued.select(*t.invoices.columns))
 
-    Invoice ids hash the natural key ``(customer_id, period_start)``; a retried run
-    rewrites the same commit with the same rows.
+
+def _issue(st: Store, new: DataFrame, run: str) -> DataFrame:
+    """Record the new invoices, then their lines and headers. Returns all invoices of ``run``.
+
+    Invoice ids hash the natural key ``(customer_id, period_start)``. An invoice on record
+    never changes; lines and headers that an interrupted run left out are added by the next.
     """
     ts_text = F.date_format("period_start", "yyyy-MM-dd'T'HH:mm:ss")
     h = F.sha2(F.concat_ws("|", F.lit("invoice"), F.col("customer_id"), ts_text), 256)
     inv_id = F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
                          F.substring(h, 17, 4), F.substring(h, 21, 12))
-    staged = st.stage(new.withColumn("id", inv_id), f"invoices-{commit}")
+    st.append("issued_invoices", new.withColumn("id", inv_id).withColumn("run", F.lit(run)), ["id"])
+    staged = st.read("issued_invoices").filter(F.col("run") == run)
     lines = staged.select(F.col("id").alias("invoice_id"), F.explode("lines").alias("l")).select(
         "invoice_id", "l.*")
     lh = F.sha2(F.concat_ws("|", F.col("invoice_id"), F.col("tier_index").cast("string")), 256)
     line_id = F.concat_ws("-", F.substring(lh, 1, 8), F.substring(lh, 9, 4), F.substring(lh, 13, 4),
                           F.substring(lh, 17, 4), F.substring(lh, 21, 12))
-    st.write("invoice_line_items", lines.select(
+    st.append("invoice_line_items", lines.select(
         line_id.alias("id"), "invoice_id", "description", "units", "unit_price_minor",
-        "total_minor", F.lit(None).cast("timestamp").alias("overridden_at"), "tier_index"), commit)
-    st.write("invoices", staged.select("id", "customer_id", "period_start", "period_end", "status",
+        "total_minor", F.lit(None).cast("timestamp").alias("overridden_at"), "tier_index"), ["id"])
+    st.append("invoices", staged.select("id", "customer_id", "period_start", "period_end", "status",
                                        "total_minor", F.col("period_end").alias("created_at")),
-             commit)
+              ["id"])
     return staged
 
 
@@ -203,12 +210,12 @@ def generate_monthly_invoices(spark: SparkSession, tables_dir: str, store: Store
     t = TableFolder(spark, tables_dir)
     st = _store(spark, store)
     commit = "monthly-" + commit_key("monthly", instant(as_of).isoformat())
-    invoices = t.invoices.unionByName(st.read("invoices", exclude_commit=commit))
+    invoices = _known_invoices(t, st)
     start, end = previous_month(as_of)
-    ev = t.usage_events.filter((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
+    ev = current_events(t, st).filter((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
     new = rating.generate_invoices(metering.hourly_windows(ev), t.customers, t.plan_assignments,
                                    t.price_plans, invoices, as_of)
-    staged = _write_invoices(st, new, commit)
+    staged = _issue(st, new, commit)
     return staged.select("customer_id", "period_start", "period_end", "status", "total_minor",
                          "line_count", "lines")
 
@@ -219,9 +226,9 @@ def backfill_invoices(spark: SparkSession, tables_dir: str, store: Store | None
     t = TableFolder(spark, tables_dir)
     st = _store(spark, store)
     commit = "backfill-" + commit_key("backfill", instant(as_of).isoformat())
-    invoices = t.invoices.unionByName(st.read("invoices", exclude_commit=commit))
-    new = rating.backfill_invoices(t.usage_events, t.plan_assignments, t.price_plans, invoices, as_of)
-    staged = _write_invoices(st, new, commit)
+    invoices = _known_invoices(t, st)
+    new = rating.backfill_invoices(current_events(t, st), t.plan_assignments, t.price_plans, invoices, as_of)
+    staged = _issue(st, new, commit)
     return staged.select("customer_id", "period_start", "period_end", "status", "total_minor",
                          "line_count", "lines")
 
@@ -234,12 +241,12 @@ def month_end_close(spark: SparkSession, tables_dir: str, store: Store | None =
     t = TableFolder(spark, tables_dir)
     st = _store(spark, store)
     commit = "close-" + commit_key("close", instant(as_of).isoformat())
-    windows = st.stage(metering.hourly_windows(t.usage_events), f"close-windows-{commit}")
+    windows = st.stage(metering.hourly_windows(current_events(t, st)), f"close-windows-{commit}")
     merge_into_window_store(st, windows, commit)
-    invoices = t.invoices.unionByName(st.read("invoices", exclude_commit=commit))
+    invoices = _known_invoices(t, st)
     new = rating.generate_invoices(windows, t.customers, t.plan_assignments, t.price_plans,
                                    invoices, as_of)
-    staged = _write_invoices(st, new, commit)
+    staged = _issue(st, new, commit)
     start, _ = previous_month(as_of)
     prev = (invoices.filter(F.col("period_start") < F.lit(start))
             .groupBy("customer_id").agg(F.max(F.struct("period_start", "id", "total_minor")).alias("_p"))
@@ -254,9 +261,9 @@ def month_end_close(spark: SparkSession, tables_dir: str, store: Store | None =
         "customer_id", F.lit("invoice_spike").alias("signal_type"),
         F.col("total_minor").cast("double").alias("value"),
         (F.col("prev_total") * 3).cast("double").alias("threshold"))
-    fresh = anomalies.new_flags(flags, current_flags(t, st, exclude_commit=commit), as_of)
-    st.write("anomaly_flags", fresh.select(
+    fresh = anomalies.new_flags(flags, current_flags(t, st), as_of)
+    st.append("anomaly_flags", fresh.select(
         anomalies.flag_id(F.col("customer_id"), F.col("signal_type"), F.col("flagged_at")).alias("id"),
         "customer_id", "signal_type", "value", "threshold", "flagged_at",
-        F.lit(None).cast("timestamp").alias("resolved_at")), commit)
+        F.lit(None).cast("timestamp").alias("resolved_at")), ["id"])
     return result.drop("prev_total")

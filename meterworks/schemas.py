@@ -69,6 +69,14 @@ STORE_TABLES: dict[str, T.StructType] = {
                               ("overridden_at", TS), ("seq", L)),
     "invoice_total_changes": _struct(("invoice_id", S), ("old_total", L), ("new_total", L),
                                      ("seq", L)),
+    "issued_invoices": _struct(("id", S), ("run", S), ("customer_id", S), ("period_start", TS),
+                               ("period_end", TS), ("status", S), ("units", L), ("total_minor", L),
+                               ("line_count", I), ("lines", T.ArrayType(LINE))),
+    "payment_outcomes": _struct(("seq", L), ("received_at", TS), ("outcome", S),
+                                ("delivery_id", S), ("invoice_id", S)),
+    "override_outcomes": _struct(("seq", L), ("received_at", TS), ("actor_id", S), ("actor_email", S),
+                                 ("request_reason", S), ("invoice_id", S), ("item_id", S),
+                                 ("total_minor", L), ("stored_total", L), ("check", S)),
     "webhook_deliveries": _struct(("delivery_id", S), ("invoice_id", S), ("seq", L),
                                   ("received_at", TS), ("processed_at", TS)),
     "credits": _struct(("id", S), ("customer_id", S), ("invoice_id", S), ("amount_minor", L),

@@ -1,13 +1,18 @@
 """The job store: Parquet tables the jobs append to, one folder per commit.
 
-Each write goes to ``<root>/<table>/commit=<key>``. A key is derived from the input a
-job processed, so a retried job overwrites its own commit instead of appending twice,
-and readers can leave out the commit being rewritten. There is one writer per table;
+Each write goes to ``<root>/<table>/commit=<key>``. Records that must never change, such
+as invoices, payments, credits and audit entries, are appended: each run adds a commit of
+its own with the rows that are not stored yet. Other tables take a key derived from the
+input a job processed, so a retried job overwrites its own commit instead of appending
+twice, and readers can leave out the commit being rewritten. There is one writer per table;
 no concurrent-writer safety is claimed.
 """
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,14 +70,32 @@ class Store:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/{name}/commit={commit}")
 
+    def append(self, name: str, df: DataFrame, keys: list[str]) -> None:
+        """Add the rows whose ``keys`` are not stored yet; stored rows are never changed."""
+        if self.has(name):
+            stored = self.read(name).select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
+            same = reduce(lambda x, y: x & y, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+            df = df.join(stored, same, "left_anti")
+        self.write(name, df, uuid.uuid4().hex)
+
+    def newest(self, name: str) -> DataFrame | None:
+        """The rows of the last commit of a table whose commits are whole snapshots."""
+        fs, p = self._fs_path(f"{self.root}/{name}")
+        done = set(self._commits(name))
+        if not done:
+            return None
+        last = max((st for st in fs.listStatus(p) if st.getPath().getName()[len("commit="):] in done),
+                   key=lambda st: st.getModificationTime())
+        return self.spark.read.schema(STORE_TABLES[name]).parquet(last.getPath().toString())
+
     def stage(self, df: DataFrame, label: str) -> DataFrame:
         """Materialise an intermediate result and read it back, cutting its lineage.
 
         Later writes then see one fixed snapshot instead of re-running the plan
         against tables that have changed in the meantime.
         """
-        path = f"{self.root}/_staging/{label}"
-        df.write.mode("overwrite").parquet(path)
+        path = f"{self.root}/_staging/{label}-{uuid.uuid4().hex}"
+        df.write.parquet(path)
         return self.spark.read.parquet(path)
 
     # -- partition-replaced tables -------------------------------------------------

@@ -7,10 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterworks.operators import anomalies, ledger, metering
+from meterworks.operators import anomalies, metering
 from meterworks.plans import settings as S
-from meterworks.plans.billing import _store, current_flags, current_invoices
+from meterworks.plans.billing import _store, commit_key, current_flags, current_invoices
 from meterworks.plans.ingest import ingest_batches, unseen_batches
+from meterworks.plans.ledger import apply_notices
 from meterworks.schemas import TABLES
 from meterworks.sources.store import Store
 from meterworks.sources.tables import TableFolder
@@ -45,21 +46,22 @@ def stream_ingest_events(spark: SparkSession, tables_dir: str, store: Store | No
                          max_files: int | None = None) -> DataFrame:
     """Ingest ``event_batches`` read as a stream, with the batch ingest's rules.
 
-    Every micro-batch is ingested under commit ``stream-<batch id>``; receipts,
+    Every micro-batch is ingested under a commit named for the checkpoint and batch; receipts,
     quarantine and processed ids are written as in the batch job. Request ids never
     expire and events are never dropped for age. Returns the events stored by the
     stream so far.
     """
     t = TableFolder(spark, tables_dir)
     st = _store(spark, store)
+    folder = _checkpoint(st, "ingest", checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        commit = f"stream-{batch_id:012d}"
+        commit = f"stream-{commit_key(folder)}-{batch_id:012d}"
         todo = unseen_batches(st, batch, exclude_commit=commit)
         ingest_batches(t, st, todo, commit)
 
     _run(_source(spark, source or t.path("event_batches"), "event_batches", max_files), handle,
-         _checkpoint(st, "ingest", checkpoint))
+         folder)
     return (st.read("usage_events").filter(F.col("batch_id").isNotNull())
             .select("request_id", "batch_id", "customer_id", "api_key_id", "endpoint", "units",
                     "timestamp", "status"))
@@ -77,9 +79,10 @@ def stream_hourly_windows(spark: SparkSession, tables_dir: str, store: Store | N
     """
     t = TableFolder(spark, tables_dir)
     st = _store(spark, store)
+    folder = _checkpoint(st, "windows", checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        commit = f"stream-{batch_id:012d}"
+        commit = f"stream-{commit_key(folder)}-{batch_id:012d}"
         rows = (batch.select("id", "customer_id", "timestamp", "units", "status")
                 .dropDuplicates(["id"])
                 .withColumn("event_month", F.to_date(F.date_trunc("MONTH", "timestamp"))))
@@ -106,7 +109,7 @@ def stream_hourly_windows(spark: SparkSession, tables_dir: str, store: Store | N
                 F.lit(None).cast("timestamp").alias("resolved_at")), commit)
 
     _run(_source(spark, source or t.path("usage_events"), "usage_events", max_files), handle,
-         _checkpoint(st, "windows", checkpoint))
+         folder)
     return st.read_partitioned("usage_windows").select("customer_id", "window_start", "units_total")
 
 
@@ -115,26 +118,14 @@ def stream_payments(spark: SparkSession, tables_dir: str, store: Store | None =
                     max_files: int | None = None, secret: bytes = S.PAYMENT_SECRET) -> DataFrame:
     """Apply payment notices read as a stream to invoice statuses.
 
-    Each micro-batch compares its deliveries with those already processed, records the
-    first ones and the status changes under commit ``stream-<batch id>``. Returns every
-    invoice with its current status.
+    Each micro-batch compares its deliveries with those already processed and records the
+    first ones and the status changes. Returns every invoice with its current status.
     """
     t = TableFolder(spark, tables_dir)
     st = _store(spark, store)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        commit = f"stream-{batch_id:012d}"
-        prior = st.read("webhook_deliveries", exclude_commit=commit)
-        invoices, _ = current_invoices(t, st, exclude_commit=commit)
-        out = st.stage(ledger.payment_outcomes(batch, invoices, secret, prior),
-                       f"payments-{commit}")
-        firsts = out.filter(F.col("outcome").isin("applied", "no_change"))
-        st.write("webhook_deliveries", firsts.select("delivery_id", "invoice_id", "seq", "received_at",
-                                                     F.col("received_at").alias("processed_at")),
-                 commit)
-        st.write("invoice_status_changes", out.filter(F.col("outcome") == "applied").select(
-            "invoice_id", F.lit("paid").alias("status"), F.col("received_at").alias("changed_at"),
-            "seq"), commit)
+        apply_notices(t, st, batch, secret)
 
     _run(_source(spark, source or t.path("payment_log"), "payment_log", max_files), handle,
          _checkpoint(st, "payments", checkpoint))
