@@ -6,8 +6,9 @@ tells a JSON number from a string, so well-formedness is decided JVM-side.
 
 from __future__ import annotations
 
+# Patterns end in \z, since $ also matches before a final line break.
 # Canonical 8-4-4-4-12 hexadecimal UUID text.
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 # RFC 3339 date-time: date, 'T', time, optional fraction, then 'Z' or a numeric offset.
 RFC3339_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt][0-9]{2}:[0-9]{2}:[0-9]{2}"
-                   r"(\.[0-9]+)?([Zz]|[+-][0-9]{2}:[0-9]{2})$")
+                   r"(\.[0-9]+)?([Zz]|[+-][0-9]{2}:[0-9]{2})\z")

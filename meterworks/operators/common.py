@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension frames at or under this many rows may be broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def zero():
     """A bigint 0, for filling empty aggregates."""
@@ -27,11 +24,6 @@ def unique_events(events: DataFrame, *columns: str) -> DataFrame:
     return events.select(*cols).distinct()
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast a dimension only after counting it; larger ones shuffle-join as usual."""
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 def first_by(df: DataFrame, key: list[str], order: list[str], *, alias: str = "_first") -> DataFrame:
     """The row with the smallest ``order`` per ``key``, via a grouped ``min`` of a struct.
 

@@ -15,10 +15,10 @@ from meterworks.sources.store import Store
 from meterworks.sources.tables import TableFolder
 
 
-def recent_windows(t: TableFolder, as_of) -> DataFrame:
-    """Hourly windows from ``as_of - 30 days`` (hour-truncated) through ``H``; the scan
-    reads only that slice of the events."""
-    lo = (instant(as_of) - timedelta(days=30)).replace(minute=0, second=0, microsecond=0)
+def recent_windows(t: TableFolder, as_of, span: timedelta = timedelta(days=30)) -> DataFrame:
+    """Hourly windows from ``as_of - span`` (hour-truncated) through the last complete hour;
+    the scan reads only that slice of the events."""
+    lo = (instant(as_of) - span).replace(minute=0, second=0, microsecond=0)
     hi = last_complete_hour(as_of) + timedelta(hours=1)
     ev = t.usage_events.filter((F.col("timestamp") >= F.lit(lo)) & (F.col("timestamp") < F.lit(hi)))
     return metering.hourly_windows(ev)
@@ -33,7 +33,7 @@ def usage_spikes(spark: SparkSession, tables_dir: str, as_of: str = S.REPORT_AS_
 def usage_drops(spark: SparkSession, tables_dir: str, as_of: str = S.REPORT_AS_OF) -> DataFrame:
     """Customers with usage the hour before the last complete hour and none in it."""
     t = TableFolder(spark, tables_dir)
-    return anomalies.usage_drops(recent_windows(t, as_of), as_of)
+    return anomalies.usage_drops(recent_windows(t, as_of, timedelta(hours=2)), as_of)
 
 
 def invoice_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:

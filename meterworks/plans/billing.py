@@ -84,7 +84,7 @@ def plan_as_of(spark: SparkSession, tables_dir: str, first_month: str = S.FIRST_
     chosen = rating.plan_as_of(_billing_periods(t, first_month, last_month)
                                .select("customer_id", "period_start"), t.plan_assignments)
     names = t.price_plans.select(F.col("id").alias("price_plan_id"), F.col("name").alias("plan_name"))
-    return (chosen.join(F.broadcast(names), "price_plan_id", "left")
+    return (chosen.join(names, "price_plan_id", "left")
             .select("customer_id", "period_start", "price_plan_id", "plan_name", "assigned_at"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.operators import anomalies, metering
+from meterworks.operators.common import unique_events
 from meterworks.plans import settings as S
 from meterworks.plans.billing import _store, commit_key, current_flags, current_invoices
 from meterworks.plans.ingest import ingest_batches, unseen_batches
@@ -83,8 +84,7 @@ def stream_hourly_windows(spark: SparkSession, tables_dir: str, store: Store | N
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         commit = f"stream-{commit_key(folder)}-{batch_id:012d}"
-        rows = (batch.select("id", "customer_id", "timestamp", "units", "status")
-                .dropDuplicates(["id"])
+        rows = (unique_events(batch, "customer_id", "timestamp", "units", "status")
                 .withColumn("event_month", F.to_date(F.date_trunc("MONTH", "timestamp"))))
         rows = st.stage(rows, f"window-input-{commit}")
         months = [r[0] for r in rows.select("event_month").distinct().collect()]

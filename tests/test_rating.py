@@ -159,8 +159,8 @@ def test_monthly_invoice_rerun_adds_nothing(spark, dataset):
     assert totals.count() == 0
 
 
-def test_period_units_same_with_and_without_hour_rollup(spark):
-    from meterworks.operators.reconcile import hour_aligned, units_in_invoice_periods
+def test_period_units_on_and_off_the_hour(spark):
+    from meterworks.operators.reconcile import units_in_invoice_periods
     cols = ("id string, request_id string, customer_id string, api_key_id string, endpoint string, "
             "units bigint, timestamp timestamp, status string")
     ev = spark.createDataFrame([
@@ -175,14 +175,10 @@ def test_period_units_same_with_and_without_hour_rollup(spark):
                                       datetime(2026, 7, 1))], inv_cols)
     odd = spark.createDataFrame([("i", "c", datetime(2026, 6, 1), datetime(2026, 6, 15, 10, 15), "issued", 0,
                                   datetime(2026, 7, 1))], inv_cols)
-    assert hour_aligned(aligned) and not hour_aligned(odd)
-    for inv in (aligned, odd):
-        a = units_in_invoice_periods(ev, inv, aligned=True).collect() if hour_aligned(inv) else None
-        b = units_in_invoice_periods(ev, inv, aligned=False).collect()
-        if a is not None:
-            assert [tuple(r) for r in a] == [tuple(r) for r in b]
     assert [tuple(r) for r in units_in_invoice_periods(ev, aligned).collect()] == [("i", 7, 11)]
     assert [tuple(r) for r in units_in_invoice_periods(ev, odd).collect()] == [("i", 7, None)]
+    both = aligned.unionByName(odd.withColumn("id", F.lit("j")))
+    assert {tuple(r) for r in units_in_invoice_periods(ev, both).collect()} == {("i", 7, 11), ("j", 7, None)}
 
 
 def test_keyset_pages_cover_every_row_once(spark):
