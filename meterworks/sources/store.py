@@ -70,13 +70,14 @@ class Store:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/{name}/commit={commit}")
 
-    def append(self, name: str, df: DataFrame, keys: list[str]) -> None:
+    def append(self, name: str, df: DataFrame, keys: list[str],
+               partition_by: tuple[str, ...] = ()) -> None:
         """Add the rows whose ``keys`` are not stored yet; stored rows are never changed."""
         if self.has(name):
             stored = self.read(name).select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
             same = reduce(lambda x, y: x & y, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
             df = df.join(stored, same, "left_anti")
-        self.write(name, df, uuid.uuid4().hex)
+        self.write(name, df, uuid.uuid4().hex, partition_by)
 
     def newest(self, name: str) -> DataFrame | None:
         """The rows of the last commit of a table whose commits are whole snapshots."""

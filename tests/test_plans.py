@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from meterworks.functions.hmac import pads
 from meterworks.plans import anomaly, billing, ingest, ledger, reports
 
 READ_ONLY = [
@@ -34,6 +35,22 @@ def test_time_filters_reach_the_scan(spark, sf0001):
     assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp" in text
 
 
+def test_value_rules_are_filtered_at_the_scan(spark, sf0001):
+    assert "LessThanOrEqual(units,0)" in plan_text(billing.constraint_violations(spark, sf0001))
+
+
+def test_usage_drops_read_two_hours(spark, sf0001):
+    text = plan_text(anomaly.usage_drops(spark, sf0001, as_of="2026-06-30T18:30:00Z"))
+    assert "GreaterThanOrEqual(timestamp,2026-06-30 16:00:00.0)" in text
+
+
+def test_the_payment_secret_is_not_in_the_plan(spark, sf0001):
+    secret = b"made up for this test"
+    query = ledger.verify_payment_signatures(spark, sf0001, secret=secret)._jdf.queryExecution().toString().lower()
+    for pad in pads(secret):
+        assert pad.hex()[:32] not in query and pad.decode("latin-1")[:16].lower() not in query
+
+
 def test_columns_are_pruned_at_the_scan(spark, sf0001):
     text = plan_text(anomaly.usage_drops(spark, sf0001))
     assert "ReadSchema: struct<id:string,customer_id:string,units:bigint,timestamp:timestamp,status:string>" in text

@@ -85,6 +85,21 @@ def test_ingested_events_are_billed(spark, sf0001):
     assert units[0] - units[1] == (usage.join(billed, "customer_id", "left_semi").agg(F.sum("units")).first()[0] or 0)
 
 
+def test_a_second_history_export_adds_to_the_first(spark, tables):
+    st, usage = Store(spark), TableFolder(spark, str(tables)).usage_events
+    early = F.col("timestamp") < F.lit(usage.agg(F.percentile_approx("timestamp", 0.5)).first()[0])
+    first, second = (usage.filter(c).toArrow() for c in (early, ~early))
+    assert first.num_rows and second.num_rows
+    loaded = []
+    for export in (first, second, second):
+        replace(export, tables, "usage_events")
+        loaded.append(set(map(str, ingest.load_event_history(spark, str(tables), store=st).collect())))
+    assert loaded[0] and loaded[1] == loaded[2]
+    assert st.read("usage_events").count() == len(loaded[0] | loaded[1])
+    ids = st.read("processed_events").select("request_id")
+    assert ids.count() == ids.distinct().count() == len(loaded[0] | loaded[1])
+
+
 def test_a_second_payment_source_keeps_the_deliveries(spark, sf0001, tmp_path):
     st = Store(spark)
     streams.stream_payments(spark, sf0001, store=st)
