@@ -2,9 +2,11 @@
 
 The configuration linear program has a variable for each way of filling a sequence and a
 covering constraint for each length. Multiplicative weights solve it: a length's price falls
-as it gets covered, and a knapsack over the prices finds the next filling. Whole copies of each
-filling are kept, and best fit decreasing places what remains, in the gaps first. All steps
-work on counts per length, so the effort depends on the sequence length, not on the corpus.
+as it gets covered, and a knapsack over the prices finds the next fillings. What all rounds used
+adds up to a fractional solution, which is scaled to cover all pieces and rounded down. Best fit
+decreasing places what remains, in the gaps first; where it needs no more sequences on its own,
+its plan is taken. All steps work on counts per length, so the effort depends on the sequence
+length, not on the corpus.
 """
 
 from __future__ import annotations
@@ -16,53 +18,72 @@ import numpy as np
 #: A filling: how often each length occurs in it.
 Filling = tuple[tuple[int, int], ...]
 
-ROUNDS = 200      # knapsacks to solve
-SHARE = 0.5       # of the scarcest length's pieces that one round may use
+ROUNDS = 200      # price updates
 STEEPNESS = 0.1   # how fast a price falls with coverage
+NEAR_BEST = 0.9999  # fillings worth that share of the best one are used too
 
 
-def _best_filling(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> Counter:
-    """The most valuable multiset of lengths that fits, by dynamic programming."""
+def _best_values(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each room, the value of the best multiset of lengths that fits, and one length of it."""
     value = np.zeros(capacity + 1)
     taken = np.zeros(capacity + 1, np.int64)
+    ends = np.searchsorted(lengths, np.arange(capacity + 1), "right").tolist()
     for room in range(int(lengths[0]), capacity + 1):
-        n = np.searchsorted(lengths, room, "right")
-        options = value[room - lengths[:n]] + prices[:n]
+        options = value[room - lengths[:ends[room]]] + prices[:ends[room]]
         best = int(options.argmax())
         if options[best] > value[room - 1]:
             value[room], taken[room] = options[best], lengths[best]
         else:
             value[room] = value[room - 1]
-    filling, room = Counter(), capacity
-    while room > 0:
-        if taken[room]:
-            filling[int(taken[room])] += 1
-            room -= int(taken[room])
-        else:
-            room -= 1
-    return filling
+    return value, taken
+
+
+def _fractional(need: dict[int, int], capacity: int) -> dict[Filling, float]:
+    """How many sequences use each filling, in fractions, so that every length is covered."""
+    lengths = np.array(sorted(need), np.int64)
+    wanted = np.array([need[n] for n in lengths.tolist()], float)
+    row = {n: i for i, n in enumerate(lengths.tolist())}
+    covered, used = np.zeros(len(lengths)), defaultdict(float)
+    for _ in range(ROUNDS):
+        prices = lengths / capacity * np.exp(-STEEPNESS * (covered - covered.min()))
+        value, taken = _best_values(lengths, prices, capacity)
+        taken = taken.tolist()
+        worth = prices + value[capacity - lengths]
+        fillings = {}
+        for first in lengths[worth >= NEAR_BEST * value[capacity]].tolist():
+            filling, room = Counter([first]), capacity - first
+            while room > 0:
+                if taken[room]:
+                    filling[taken[room]] += 1
+                room -= taken[room] or 1
+            fillings[tuple(sorted(filling.items()))] = min(need[n] / a for n, a in filling.items())
+        gain = np.zeros(len(lengths))
+        for filling, amount in fillings.items():
+            for n, a in filling:
+                gain[row[n]] += a * amount
+        gain /= wanted
+        step = 1 / gain.max()
+        covered += step * gain
+        for filling, amount in fillings.items():
+            used[filling] += step * amount
+    # A length that no filling reached is left to best fit.
+    scale = 1 / covered[covered > 0].min()
+    return {filling: scale * amount for filling, amount in used.items()}
 
 
 def plan(histogram: dict[int, int], capacity: int) -> list[tuple[Filling, int]]:
     """Fillings and how many sequences use each; together they hold every piece once."""
-    left = Counter({n: c for n, c in histogram.items() if c > 0})
-    bins: dict[Filling, int] = Counter()
-    if left[capacity]:
-        bins[((capacity, 1),)] = left.pop(capacity)
-    left += Counter()
-    total = dict(left)
-    for _ in range(ROUNDS):
-        lengths = np.array(sorted(n for n, c in left.items() if c > 1), np.int64)
-        if not len(lengths):
-            break
-        covered = np.array([1 - left[n] / total[n] for n in lengths.tolist()])
-        prices = lengths / capacity * np.exp(-STEEPNESS * covered)
-        filling = _best_filling(lengths, prices, capacity)
-        filling = {n: min(a, left[n]) for n, a in filling.items()}
-        copies = max(1, int(SHARE * min(left[n] // a for n, a in filling.items())))
-        bins[tuple(sorted(filling.items()))] += copies
-        left -= Counter({n: a * copies for n, a in filling.items()})
-    return _best_fit(left, bins, capacity)
+    need = {n: c for n, c in histogram.items() if c > 0}
+    plain = _best_fit(Counter(need), {}, capacity)
+    if not need:
+        return plain
+    left, bins = Counter(need), Counter()
+    for filling, amount in sorted(_fractional(need, capacity).items(), key=lambda f: (-f[1], f[0])):
+        copies = min(int(amount), *(left[n] // a for n, a in filling))
+        if copies:
+            bins[filling] = copies
+            left.subtract({n: a * copies for n, a in filling})
+    return min(_best_fit(left, bins, capacity), plain, key=lambda p: sum(copies for _, copies in p))
 
 
 def _best_fit(left: Counter, bins: dict[Filling, int], capacity: int) -> list[tuple[Filling, int]]:

@@ -54,9 +54,17 @@ def test_plan_needs_no_more_sequences_than_the_best_packing():
     assert sum(n for _, n in plan({6: 10, 4: 10}, 10)) == 10
     assert sum(n for _, n in plan({5: 3, 3: 4, 2: 4}, 10)) == 4
     assert sum(n for _, n in plan({7: 3}, 10)) == 3
+    assert sum(n for _, n in plan({1536: 1000, 512: 1000}, 2048)) == 1000
     assert plan({}, 10) == []
 
 
+def test_plan_is_close_to_the_fractional_solution():
+    pieces = {700: 5000, 650: 3000, 900: 2000, 480: 4000}  # best fit alone needs 4875 sequences
+    fillings = plan(pieces, 2048)
+    assert sum(n for _, n in fillings) <= 4750
+    assert {k: sum(n * dict(f).get(k, 0) for f, n in fillings) for k in pieces} == pieces
+
+
 def test_counts_equal_the_library_and_are_kept(documents, prose, tokenizer, spark, tmp_path):
     rows = [(i, " ".join(prose(i))) for i in range(20)] + ODD
     own, cache = Tokenizer.from_file(tokenizer), str(tmp_path / "counts")
