@@ -100,7 +100,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, identity: float =
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     seeds = docs.mapInArrow(_seeds, "seed long, doc_id long, place long")
     first = (seeds.groupBy("seed").agg(F.min("doc_id").alias("other_id"), F.max("doc_id").alias("last"),
-                                       F.min_by("place", "doc_id").alias("there"))
+                                       F.min(F.struct("doc_id", "place"))["place"].alias("there"))
              .where("other_id < last").drop("last"))
     first = scratch.keep(first)
     matches = (seeds.join(first, "seed").where("doc_id > other_id")

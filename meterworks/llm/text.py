@@ -144,8 +144,8 @@ def _slide(x: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
 def winnowed(w: Words, size: int, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions and hashes of selected shingles: the least of every ``window`` in a row.
 
-    Two texts that share ``size + window - 1`` words in a row select a common shingle there. Of
-    equal shingles in one text the first is given. Shorter texts have no selection.
+    Two texts that share ``size + window - 1`` words in a row select a common shingle there. A
+    shingle that recurs in a text is given at every place. Shorter texts have no selection.
     """
     reach = size + window - 1
     n = len(w.hash) - reach + 1
@@ -155,6 +155,4 @@ def winnowed(w: Words, size: int, window: int) -> tuple[np.ndarray, np.ndarray]:
     least = np.where(w.doc[:n] == w.doc[reach - 1:], _slide(h, window, np.minimum), 0)
     around = np.concatenate([np.zeros(window - 1, np.uint64), least, np.zeros(window - 1, np.uint64)])
     at = np.flatnonzero((_slide(around, window, np.maximum) == h) & (h > 0))
-    _, first = np.unique(h[at] + w.doc[at].astype(np.uint64) * multipliers(1, 401), return_index=True)
-    at = at[np.sort(first)]
     return at, h[at]

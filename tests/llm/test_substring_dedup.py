@@ -51,5 +51,15 @@ def test_finds_exact_and_altered_passages_and_nothing_else(documents, prose):
     assert left[7] == " ".join(texts[7]) and left[90] is None and left[91] == ""
 
 
+def test_every_copy_in_a_later_document_is_found(documents, prose):
+    passage, own = prose(80), [prose(60) for _ in range(4)]
+    docs = documents([(1, " ".join(prose(50) + passage)),
+                      (2, " ".join(own[0] + passage + own[1] + passage + own[2] + passage + own[3]))])
+    found = repeated_passages(docs)
+    assert [(r.doc_id, r.other_id, r.n_words) for r in found.collect()] == [(2, 1, 80)] * 3
+    left = {r.doc_id: r.text for r in without_passages(docs, found).collect()}
+    assert left[2].split() == sum(own, [])
+
+
 def test_empty_table(documents):
     assert repeated_passages(documents([])).collect() == []
