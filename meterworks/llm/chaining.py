@@ -77,15 +77,20 @@ def _pairs(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _stretches(gain: np.ndarray, least: int) -> list[tuple[int, int]]:
-    """Ranges of at least ``least`` words with the largest sums, best first, not overlapping."""
+    """Ranges of at least ``least`` words with the largest sums, best first, not overlapping.
+
+    A range begins and ends with a word that agrees, and its sum is not negative.
+    """
     if len(gain) < least:
         return []
     total = np.concatenate([[0.0], np.cumsum(gain)])
-    lowest = np.minimum.accumulate(total)
-    end = int((total - lowest).argmax())
-    begin = int(np.flatnonzero(total[:end + 1] == lowest[end])[-1])
-    if end - begin < least:
+    begins = np.where(np.append(gain > 0, False), total, np.inf)[:len(total) - least]
+    lowest = np.minimum.accumulate(begins)
+    sums = np.where(gain[least - 1:] > 0, total[least:] - lowest, -np.inf)
+    best = int(sums.argmax())
+    if sums[best] < -1e-6:
         return []
+    begin, end = int(np.flatnonzero(begins[:best + 1] == lowest[best])[-1]), best + least
     return [(begin, end), *_stretches(gain[:begin], least),
             *((end + i, end + j) for i, j in _stretches(gain[end:], least))]
 

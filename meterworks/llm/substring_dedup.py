@@ -19,8 +19,10 @@ from meterworks.llm.chaining import chains, passages
 from meterworks.llm.scratch import Scratch
 from meterworks.llm.text import chunks, winnowed, words
 
-SEED_WORDS, WINDOW = 5, 16      # every 20 words in a row hold a seed
-GAP_COST = SEED_WORDS / 128     # a seed pays for a gap of 64 words on both sides
+SEED_WORDS, WINDOW = 4, 4       # every 7 words in a row hold a seed, also where each fifth word differs
+SPREAD = 8                      # words between the outer seeds of a chain, at least
+STEP = 8                        # words between the matches that a run of equal words keeps
+GAP_COST = 5 / 128              # a seed pays for a gap of about 50 words on both sides
 MARGIN = 512                    # characters around a chain that are aligned too
 IDENTITY = 0.8
 
@@ -38,30 +40,37 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["seed", "doc_id", "place"])
 
 
-def _chained(least_words: int):
-    # A shared passage of that length has seeds at least so many words apart.
-    spread = max(1, least_words - 2 * (WINDOW - 1) - 2 * SEED_WORDS)
+def _thinned(other: np.ndarray, place: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Matches by other document and place; of those at equal distance, one in ``STEP`` words and the ends."""
+    x, shift = place >> 32, (place >> 32) - (there >> 32)
+    order = np.lexsort((x, shift, other))
+    other, place, there, x, shift = (v[order] for v in (other, place, there, x, shift))
+    goes_on = (np.diff(other) == 0) & (np.diff(shift) == 0) & (np.diff(x) <= 2 * STEP)
+    inner = np.zeros(len(x), bool)
+    inner[1:-1] = goes_on[:-1] & goes_on[1:] & (np.diff(x // STEP)[:-1] == 0)
+    other, place, there = other[~inner], place[~inner], there[~inner]
+    order = np.lexsort((place, other))
+    return other[order], place[order], there[order]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows: list[tuple] = []
-            for doc, found in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = found.values
-                other, place, there = (found.field(i).to_numpy(zero_copy_only=False) for i in range(3))
-                order = np.lexsort((place, other))
-                for one in np.split(order, np.flatnonzero(np.diff(other[order])) + 1):
-                    if len(one) < 2 or (place[one[-1]] >> 32) - (place[one[0]] >> 32) < spread:
-                        continue
-                    x, y = place[one], there[one]
-                    for n, chain in enumerate(chains(x >> 32, y >> 32, SEED_WORDS, GAP_COST)):
-                        if (x[chain[-1]] >> 32) - (x[chain[0]] >> 32) >= spread:
-                            rows.append((doc, int(other[one[0]]), n, (x[chain] & 0xFFFFFFFF).tolist(),
-                                         (y[chain] & 0xFFFFFFFF).tolist()))
-            columns = list(zip(*rows)) or [()] * 5
-            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int32())]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             ["doc_id", "other_id", "chain", "here", "there"])
-    return run
+
+def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows: list[tuple] = []
+        for doc, found in zip(batch.column(0).to_pylist(), batch.column(1)):
+            found = found.values
+            other, place, there = _thinned(*(found.field(i).to_numpy(zero_copy_only=False) for i in range(3)))
+            for one in np.split(np.arange(len(other)), np.flatnonzero(np.diff(other)) + 1):
+                if len(one) < 2 or (place[one[-1]] >> 32) - (place[one[0]] >> 32) < SPREAD:
+                    continue
+                x, y = place[one], there[one]
+                for n, chain in enumerate(chains(x >> 32, y >> 32, SEED_WORDS, GAP_COST)):
+                    if (x[chain[-1]] >> 32) - (x[chain[0]] >> 32) >= SPREAD:
+                        rows.append((doc, int(other[one[0]]), n, (x[chain] & 0xFFFFFFFF).tolist(),
+                                     (y[chain] & 0xFFFFFFFF).tolist()))
+        columns = list(zip(*rows)) or [()] * 5
+        kinds = [pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int32())]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
+                                         ["doc_id", "other_id", "chain", "here", "there"])
 
 
 def _aligned(least_words: int, identity: float):
@@ -106,7 +115,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, identity: float =
     matches = (seeds.join(first, "seed").where("doc_id > other_id")
                .groupBy("doc_id").agg(F.collect_list(F.struct("other_id", "place", "there")).alias("found")))
     found = scratch.keep(matches.mapInArrow(
-        _chained(least_words), "doc_id long, other_id long, chain int, here array<int>, there array<int>"))
+        _chained, "doc_id long, other_id long, chain int, here array<int>, there array<int>"))
 
     # Both texts around a chain, cut out where the texts are, then brought together.
     key = ["doc_id", "other_id", "chain"]

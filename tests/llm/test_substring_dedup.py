@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import itertools
+import random
 
 import numpy as np
 
@@ -61,5 +62,17 @@ def test_every_copy_in_a_later_document_is_found(documents, prose):
     assert left[2].split() == sum(own, [])
 
 
+def test_short_passages_with_many_changed_words_are_found(documents, prose):
+    rng, rows, want = random.Random(7), [], set()
+    for i, (length, changes) in enumerate([(50, 5), (55, 8), (65, 10), (80, 12), (80, 16)] * 6):
+        passage = prose(length)
+        altered = list(passage)
+        for at in rng.sample(range(1, length - 1), changes):
+            altered[at] = prose(1)[0] + "x"
+        rows += [(2 * i, " ".join(prose(40) + passage + prose(40))), (2 * i + 1, " ".join(prose(40) + altered + prose(40)))]
+        want.add((2 * i + 1, 2 * i))
+    assert {(r.doc_id, r.other_id) for r in repeated_passages(documents(rows)).collect()} == want
+
+
 def test_empty_table(documents):
     assert repeated_passages(documents([])).collect() == []
