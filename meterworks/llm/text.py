@@ -120,6 +120,15 @@ def shingles(w: Words, size: int) -> np.ndarray:
     return mix(total)
 
 
+def runs(w: Words, size: int) -> np.ndarray:
+    """Like ``shingles`` at a cost that does not grow with ``size``; only for runs inside the chunk."""
+    n = len(w.hash)
+    if n < size:
+        return np.zeros(0, np.uint64)
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(w.hash * _power(_BASE, n), dtype=np.uint64)])
+    return mix((total[size:] - total[:-size]) * _power(_BASE_INVERSE, n)[:n - size + 1])
+
+
 def shingle_sets(chunk: Chunk, size: int) -> Iterator[np.ndarray]:
     """For each text, its distinct shingles in ascending order.
 

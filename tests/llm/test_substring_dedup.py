@@ -54,7 +54,7 @@ def test_finds_exact_and_altered_passages_and_nothing_else(documents, prose):
 
 def test_every_copy_in_a_later_document_is_found(documents, prose):
     passage, own = prose(80), [prose(60) for _ in range(4)]
-    docs = documents([(1, " ".join(prose(50) + passage)),
+    docs = documents([(1, " ".join(prose(50) + passage + prose(20) + passage)),
                       (2, " ".join(own[0] + passage + own[1] + passage + own[2] + passage + own[3]))])
     found = repeated_passages(docs)
     assert [(r.doc_id, r.other_id, r.n_words) for r in found.collect()] == [(2, 1, 80)] * 3
@@ -74,5 +74,18 @@ def test_short_passages_with_many_changed_words_are_found(documents, prose):
     assert {(r.doc_id, r.other_id) for r in repeated_passages(documents(rows)).collect()} == want
 
 
+def test_passage_is_found_where_earlier_documents_hold_parts_of_it(documents, prose):
+    rows, want = [], set()
+    for i in range(0, 80, 4):
+        passage = prose(80 if i % 8 else 50)
+        half = len(passage) // 2
+        parts = [passage[:half], passage[half:], passage, passage]
+        if i % 8:
+            parts[:2] = passage[:40 + i // 10], passage[-40 - i // 10:]
+        rows += [(i + n, " ".join(prose(30) + part + prose(30))) for n, part in enumerate(parts)]
+        want.add((i + 3, i + 2, len(passage)))
+    assert {(r.doc_id, r.other_id, r.n_words) for r in repeated_passages(documents(rows)).collect()} == want
+
+
 def test_empty_table(documents):
     assert repeated_passages(documents([])).collect() == []
