@@ -43,9 +43,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Cut out passages that an earlier document holds; texts left without words go."""
+    """Cut out passages that an earlier document holds; texts that this leaves without words go."""
+    has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     found = Scratch(spark, "repeated-passages").keep(repeated_passages(docs).select("doc_id", "start", "end"))
-    return without_passages(docs, found).where(F.col("text").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    marked = docs.withColumn("_had_words", has_words)
+    return without_passages(marked, found).where(has_words | ~F.col("_had_words")).drop("_had_words")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

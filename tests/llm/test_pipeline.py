@@ -35,3 +35,11 @@ def test_each_stage_takes_out_its_own_and_keeps_the_rest(spark, prose, tmp_path)
     assert " ".join(passage) in kept[5].text and " ".join(passage) not in kept[25].text
     assert kept[25].n_chars == len(kept[25].text)
     assert {r.doc_id for r in corpus_pipeline.run(spark, tables).collect()} == set(kept)
+
+
+def test_only_texts_emptied_by_cutting_go(documents, prose):
+    passage = " ".join(prose(80))
+    docs = documents([(1, passage), (2, passage), (3, ""), (4, " \n"), (5, None)])
+    left = corpus_pipeline.cut_repeated_passages(docs.sparkSession, docs, "")
+    assert left.columns == docs.columns
+    assert {r.doc_id: r.text for r in left.collect()} == {1: passage, 3: "", 4: " \n", 5: None}
