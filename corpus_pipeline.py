@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.llm import tokens
-from meterworks.llm.decontaminate import benchmark_hits
+from meterworks.llm.decontaminate import benchmark_hits, word_list
 from meterworks.llm.labels import labelled_sample
 from meterworks.llm.near_dedup import near_duplicates
 from meterworks.llm.packing import pack
@@ -20,6 +20,7 @@ from meterworks.llm.substring_dedup import repeated_passages, without_passages
 from meterworks.llm.toxicity import SAMPLE_ROWS, toxicity_scores
 
 TOXIC_FROM = 0.3
+LEAST_ITEM_WORDS = 5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -51,11 +52,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Leave out documents that hold ten words in a row of a benchmark item.
+    """Leave out documents that hold ten words in a row of a benchmark item, or a shorter item whole.
 
-    Items of fewer words are too short to tell from ordinary text and are ignored here.
+    Items of fewer than ``LEAST_ITEM_WORDS`` words also occur in ordinary text and are ignored here.
     """
-    hits = benchmark_hits(docs, spark.read.parquet(f"{tables}/benchmark.parquet"), short_items=False)
+    items = spark.read.parquet(f"{tables}/benchmark.parquet")
+    hits = benchmark_hits(docs, items.where(F.size(word_list(F.col("text"))) >= LEAST_ITEM_WORDS))
     found = Scratch(spark, "contaminated").keep(hits.where("n_hit > 0").select("doc_id").distinct())
     return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
 

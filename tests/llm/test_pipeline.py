@@ -43,3 +43,11 @@ def test_only_texts_emptied_by_cutting_go(documents, prose):
     left = corpus_pipeline.cut_repeated_passages(docs.sparkSession, docs, "")
     assert left.columns == docs.columns
     assert {r.doc_id: r.text for r in left.collect()} == {1: passage, 3: "", 4: " \n", 5: None}
+
+
+def test_documents_with_a_whole_short_benchmark_item_go(spark, documents, prose, tmp_path):
+    question, phrase = prose(9), prose(3)
+    spark.createDataFrame([(1, " ".join(question)), (2, " ".join(phrase))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = documents([(1, " ".join(prose(20) + question + prose(20))), (2, " ".join(prose(20) + question[:8] + prose(20))),
+                      (3, " ".join(prose(20) + phrase + prose(20)))])
+    assert {r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()} == {2, 3}
