@@ -40,6 +40,13 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return ascii_lower(F.regexp_extract(url, parts, 1)), F.regexp_extract(url, parts, 2)
 
 
+def _whole(url: Column) -> Column:
+    """The URL with its scheme and host lower-cased (A-Z); empty for a null one."""
+    url = F.coalesce(url, F.lit(""))
+    site = F.regexp_extract(url, r"^(?s:.*?)://[^/?#]*", 0)
+    return F.concat(ascii_lower(site), F.substr(url, F.char_length(site) + 1))
+
+
 def _fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     """The longest rule that fits the host, or a domain above it, and begins the path."""
     fitted = F.lit(None).cast("struct<site:string,allow:boolean>")
@@ -87,16 +94,16 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule] = SITE_RULES) -> DataFra
 
     Returns one row per input row: ``page_id``, ``host``, ``path``, ``rule`` (null if none fits),
     ``verdict`` and ``score`` (the models' difference per character, positive for URLs like the
-    allowed ones). A null URL, or one without ``://``, has an empty host and path, which the models
-    judge like any other text. Without ruled URLs on both sides the threshold is 0. Repeated rows
+    allowed ones). The models read the whole URL, query string and fragment included. A null URL, or
+    one without ``://``, has an empty host and path; the models judge its text like any other. Without ruled URLs on both sides the threshold is 0. Repeated rows
     get equal verdicts. An empty table gives an empty result.
     """
     scratch = Scratch(pages.sparkSession, "urls")
     host, path = host_and_path(F.col("url"))
-    sites = pages.select("page_id", host.alias("host"), path.alias("path"))
+    sites = pages.select("page_id", host.alias("host"), path.alias("path"), _whole(F.col("url")).alias("address"))
     sites = sites.withColumn("rule", _fitting_rule(F.col("host"), F.col("path"), rules))
     sites = sites.select("page_id", "host", "path", F.col("rule.site").alias("rule"), F.col("rule.allow").alias("allow"),
-                         F.concat("host", "path").alias("address"))
+                         "address")
 
     # Equal addresses are scored once and count as often as they occur.
     addresses = scratch.keep(sites.groupBy("address").agg(

@@ -25,3 +25,11 @@ def test_models_judge_urls_beyond_the_rules(documents):
     assert all((got[i].host, got[i].path, got[i].rule) == ("", "", None) for i in (82, 83, 84, 85))
     assert {r.verdict for r in got.values()} == {"allow", "block"}
     assert filter_urls(documents([], "page_id long, url string")).collect() == []
+
+
+def test_models_read_query_strings_and_urls_without_scheme(documents):
+    ruled = [f"http://site{i}.org/page?topic=science-{i}" for i in range(40)]
+    ruled += [f"http://shop{i}.com/de/page?topic=casino-{i}" for i in range(40)]
+    free = ["http://place.net/page?topic=science-9", "http://place.net/page?topic=casino-9", "topic=science-9", "topic=casino-9"]
+    got = {r.page_id: r.verdict for r in filter_urls(documents(list(enumerate(ruled + free)), "page_id long, url string")).collect()}
+    assert [got[i] for i in range(80, 84)] == ["allow", "block", "allow", "block"]
