@@ -55,13 +55,14 @@ def invoice_spikes(invoices: DataFrame) -> DataFrame:
     """Each customer's earliest invoice over 3 x its previous one (previous total > 0).
 
     The previous invoice is the one with the latest earlier ``period_start``, any status,
-    even across gaps. Columns: customer_id, period_start, value, threshold.
+    even across gaps. Invoices of one period are taken by id: the greatest as the previous one, the
+    smallest that is over as the result. Columns: customer_id, period_start, value, threshold.
     """
     per_period = (invoices.groupBy("customer_id", "period_start")
                   .agg(F.max(F.struct("id", "total_minor")).alias("_i"))
                   .select("customer_id", "period_start", F.col("_i.total_minor").alias("total")))
     w = Window.partitionBy("customer_id").orderBy("period_start")
-    cur = invoices.select("customer_id", "period_start", "total_minor")
+    cur = invoices.select("id", "customer_id", "period_start", "total_minor")
     prev = per_period.withColumn("next_start", F.lead("period_start").over(w))
     j = cur.join(prev.select("customer_id", F.col("next_start").alias("period_start"),
                              F.col("total").alias("prev_total")),
@@ -69,7 +70,7 @@ def invoice_spikes(invoices: DataFrame) -> DataFrame:
     cand = j.filter((F.col("prev_total") > 0)
                     & (F.col("total_minor") > F.col("prev_total") * INVOICE_SPIKE_FACTOR))
     first = (cand.groupBy("customer_id")
-             .agg(F.min(F.struct("period_start", "total_minor", "prev_total")).alias("_c")))
+             .agg(F.min(F.struct("period_start", "id", "total_minor", "prev_total")).alias("_c")))
     return first.select("customer_id", F.col("_c.period_start").alias("period_start"),
                         F.col("_c.total_minor").cast("double").alias("value"),
                         (F.col("_c.prev_total") * INVOICE_SPIKE_FACTOR).cast("double")

@@ -229,16 +229,20 @@ def key_change_results(keys: DataFrame, changes: DataFrame) -> DataFrame:
                      .alias("result"))
 
 
-def apply_key_changes(keys: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The key snapshot after all changes, and the per-change results."""
-    res = key_change_results(keys, changes)
-    applied = res.filter(F.col("result") == "applied")
+def with_key_changes(keys: DataFrame, results: DataFrame) -> DataFrame:
+    """The keys after all changes that ``results`` reports as applied."""
+    applied = results.filter(F.col("result") == "applied")
     created = applied.filter(F.col("op") == "create").select(
         "id", "customer_id", "name", "prefix", F.col("received_at").alias("created_at"),
-        F.lit(None).cast("timestamp").alias("revoked_at"))
+        F.lit(None).cast("timestamp").alias("revoked_at")).join(keys.select("id"), "id", "left_anti")
     revoked = applied.filter(F.col("op") == "revoke").select(
         "id", F.col("received_at").alias("_revoked"))
     allk = keys.select(*created.columns).unionByName(created)
-    out = (allk.join(revoked, "id", "left")
-           .withColumn("revoked_at", F.coalesce("revoked_at", "_revoked")).drop("_revoked"))
-    return out, res
+    return (allk.join(revoked, "id", "left")
+            .withColumn("revoked_at", F.coalesce("revoked_at", "_revoked")).drop("_revoked"))
+
+
+def apply_key_changes(keys: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The key snapshot after all changes, and the per-change results."""
+    results = key_change_results(keys, changes)
+    return with_key_changes(keys, results), results

@@ -24,6 +24,7 @@ TABLES: dict[str, T.StructType] = {
                             ("endpoint", S), ("units", L), ("timestamp", TS), ("status", S)),
     "event_batches": _struct(("batch_id", S), ("seq", L), ("received_at", TS),
                              ("customer_id", S), ("body", S)),
+    "event_addresses": _struct(("batch_id", S), ("pos", L), ("client_ip", S)),
     "invoices": _struct(("id", S), ("customer_id", S), ("period_start", TS), ("period_end", TS),
                         ("status", S), ("total_minor", L), ("created_at", TS)),
     "invoice_line_items": _struct(("id", S), ("invoice_id", S), ("description", S), ("units", L),
@@ -87,7 +88,7 @@ STORE_TABLES: dict[str, T.StructType] = {
                          ("after_val", S), ("reason", S), ("created_at", TS), ("seq", L)),
     "anomaly_flags": TABLES["anomaly_flags"],
     "api_keys": TABLES["api_keys"],
-    "key_change_results": _struct(("seq", L), ("op", S), ("id", S), ("customer_id", S),
-                                  ("result", S)),
+    "key_change_results": _struct(("seq", L), ("received_at", TS), ("op", S), ("id", S),
+                                  ("customer_id", S), ("name", S), ("prefix", S), ("result", S)),
     "rejected_requests": _struct(("seq", L), ("kind", S), ("reason", S)),
 }

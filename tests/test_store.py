@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import shutil
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,7 +19,11 @@ from meterworks.streaming import jobs as streams
 @pytest.fixture
 def tables(spark, sf0001, tmp_path):
     """A copy of the tables, of which a test can replace some."""
-    return shutil.copytree(sf0001, tmp_path / "tables")
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    for file in Path(sf0001).glob("*.parquet"):
+        shutil.copyfile(file, folder / file.name)
+    return folder
 
 
 def replace(rows, folder, name):
