@@ -113,23 +113,33 @@ def created_credits(outcomes: DataFrame) -> DataFrame:
                     F.col("received_at").alias("created_at")))
 
 
+def credit_id() -> F.Column:
+    """The id of a credit, from its idempotency key."""
+    return F.sha2(F.concat(F.lit("credit:"), F.col("idempotency_key")), 256).substr(1, 32)
+
+
 # -- overrides ------------------------------------------------------------------------
 def override_checks(requests: DataFrame, invoices: DataFrame, lines: DataFrame) -> DataFrame:
     """Each override request with ``reason`` (null when accepted), in check order:
-    invalid_total, invoice_not_found, invoice_paid, line_not_found."""
+    invalid_total, invoice_not_found, invoice_paid, line_not_found.
+
+    Invoices may carry ``paid_seq``, the arrival number of the notice that paid them; until
+    then they are open."""
+    if "paid_seq" not in invoices.columns:
+        invoices = invoices.withColumn("paid_seq", F.lit(None).cast("long"))
     r = requests.filter(F.col("kind") == "override").select(
         "seq", "received_at", "actor_id", "actor_email", "reason", "invoice_id", "item_id",
         "total_minor").withColumnRenamed("reason", "request_reason")
-    inv = invoices.select(F.col("id").alias("invoice_id"), F.col("status").alias("_inv_status"))
+    inv = invoices.select(F.col("id").alias("invoice_id"), F.col("status").alias("_inv_status"), "paid_seq")
     ln = lines.select(F.col("id").alias("item_id"), F.col("invoice_id").alias("_line_invoice"),
                       F.col("total_minor").alias("stored_total"))
     j = r.join(inv, "invoice_id", "left").join(ln, "item_id", "left")
     reason = (F.when(F.col("total_minor").isNull() | (F.col("total_minor") < 0), "invalid_total")
               .when(F.col("_inv_status").isNull(), "invoice_not_found")
-              .when(F.col("_inv_status") == "paid", "invoice_paid")
+              .when((F.col("_inv_status") == "paid") | (F.col("paid_seq") < F.col("seq")), "invoice_paid")
               .when(F.col("_line_invoice").isNull()
                     | (F.col("_line_invoice") != F.col("invoice_id")), "line_not_found"))
-    return j.withColumn("check", reason).drop("_inv_status", "_line_invoice")
+    return j.withColumn("check", reason).drop("_inv_status", "_line_invoice", "paid_seq")
 
 
 def accepted_overrides(checked: DataFrame) -> DataFrame:
@@ -242,6 +252,21 @@ def with_key_changes(keys: DataFrame, results: DataFrame) -> DataFrame:
             .withColumn("revoked_at", F.coalesce("revoked_at", "_revoked")).drop("_revoked"))
 
 
+def key_lifetimes(keys: DataFrame, results: DataFrame) -> DataFrame:
+    """Keys before and after the changes in ``results``, with the arrival numbers of both.
+
+    Columns: id, customer_id, revoked_at (before the changes), since_seq (null for keys that were
+    there), revoke_seq and revoke_at (null if no change revoked the key).
+    """
+    applied = results.filter(F.col("result") == "applied")
+    created = applied.filter(F.col("op") == "create").select(
+        "id", "customer_id", F.lit(None).cast("timestamp").alias("revoked_at"), F.col("seq").alias("since_seq"))
+    revoked = applied.filter(F.col("op") == "revoke").select(
+        "id", F.col("seq").alias("revoke_seq"), F.col("received_at").alias("revoke_at"))
+    known = keys.select("id", "customer_id", "revoked_at", F.lit(None).cast("long").alias("since_seq"))
+    return known.unionByName(created).join(revoked, "id", "left")
+
+
 def apply_key_changes(keys: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The key snapshot after all changes, and the per-change results."""
     results = key_change_results(keys, changes)

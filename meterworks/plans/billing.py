@@ -182,20 +182,9 @@ def _issue(st: Store, new: DataFrame, run: str) -> DataFrame:
     Invoice ids hash the natural key ``(customer_id, period_start)``. An invoice on record
     never changes; lines and headers that an interrupted run left out are added by the next.
     """
-    ts_text = F.date_format("period_start", "yyyy-MM-dd'T'HH:mm:ss")
-    h = F.sha2(F.concat_ws("|", F.lit("invoice"), F.col("customer_id"), ts_text), 256)
-    inv_id = F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
-                         F.substring(h, 17, 4), F.substring(h, 21, 12))
-    st.append("issued_invoices", new.withColumn("id", inv_id).withColumn("run", F.lit(run)), ["id"])
+    st.append("issued_invoices", new.withColumn("id", rating.invoice_id()).withColumn("run", F.lit(run)), ["id"])
     staged = st.read("issued_invoices").filter(F.col("run") == run)
-    lines = staged.select(F.col("id").alias("invoice_id"), F.explode("lines").alias("l")).select(
-        "invoice_id", "l.*")
-    lh = F.sha2(F.concat_ws("|", F.col("invoice_id"), F.col("tier_index").cast("string")), 256)
-    line_id = F.concat_ws("-", F.substring(lh, 1, 8), F.substring(lh, 9, 4), F.substring(lh, 13, 4),
-                          F.substring(lh, 17, 4), F.substring(lh, 21, 12))
-    st.append("invoice_line_items", lines.select(
-        line_id.alias("id"), "invoice_id", "description", "units", "unit_price_minor",
-        "total_minor", F.lit(None).cast("timestamp").alias("overridden_at"), "tier_index"), ["id"])
+    st.append("invoice_line_items", rating.line_records(staged), ["id"])
     st.append("invoices", staged.select("id", "customer_id", "period_start", "period_end", "status",
                                        "total_minor", F.col("period_end").alias("created_at")),
               ["id"])
