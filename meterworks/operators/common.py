@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -51,7 +51,22 @@ def rank_within(df: DataFrame, key: list[str], order: list, k: int | None = None
     With a ``k``, Spark inserts a partial group limit before the shuffle, so a hot key
     sends at most ``k`` rows per task.
     """
-    from pyspark.sql import Window
     w = Window.partitionBy(*key).orderBy(*order)
     out = df.withColumn(name, F.row_number().over(w))
     return out.filter(F.col(name) <= k) if k is not None else out
+
+
+def with_position(df: DataFrame, order: list, keep) -> DataFrame:
+    """``df`` with ``position``, its 0-based place in the whole table's ``order``.
+
+    Each sorted partition numbers its own rows, and the sizes of the partitions before it give
+    the rest; only these sizes, one row per partition, meet in one task. ``keep`` writes a table, so
+    that rows keep their partition numbers.
+    """
+    numbered = keep(df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()))
+    part = F.shiftright("_at", 33)
+    sizes = numbered.groupBy(part.alias("_part")).agg(F.count("*").alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_part", F.coalesce(F.sum("_n").over(before), zero()).alias("_start"))
+    return (numbered.withColumn("_part", part).join(starts, "_part")
+            .withColumn("position", F.col("_start") + F.col("_at").bitwiseAND((1 << 33) - 1)).drop("_at", "_part", "_start"))

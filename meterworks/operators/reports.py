@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from meterworks.functions.money import pct_change
 from meterworks.functions.time import instant, month_start, add_months
-from meterworks.operators.common import unique_events, zero
+from meterworks.operators.common import unique_events, with_position, zero
 
 
 
@@ -46,9 +46,11 @@ def list_customers(customers: DataFrame, limit: int = 100, after: tuple | None =
                     count_of(customers).alias("total"))
 
 
-def invoice_lines(lines: DataFrame, invoice_id: str) -> DataFrame:
-    """The line items of one invoice, any status, by line id; an unknown id gives none."""
-    return lines.filter(F.col("invoice_id") == F.lit(invoice_id)).orderBy("id")
+def invoice_lines(lines: DataFrame, invoice_id) -> DataFrame:
+    """The line items of one invoice, any status, with their position by line id; an unknown id gives none."""
+    place = F.row_number().over(Window.partitionBy("invoice_id").orderBy("id")).cast("int")
+    return lines.filter(F.col("invoice_id") == invoice_id).select(
+        place.alias("position"), "id", "description", "units", "unit_price_minor", "total_minor", "overridden_at")
 
 
 def search_customers(customers: DataFrame, text: str) -> DataFrame:
@@ -245,3 +247,65 @@ def new_customers_this_month(customers: DataFrame, as_of) -> DataFrame:
     end = add_months(start, 1)
     return customers.select(F.count_if((F.col("created_at") >= F.lit(start))
                                        & (F.col("created_at") < F.lit(end))).alias("new_customers"))
+
+
+# -- every page of the lists -----------------------------------------------------------------
+def list_entries(customers: DataFrame, invoices: DataFrame, credits: DataFrame, flags: DataFrame) -> DataFrame:
+    """Entries of the four lists: list, item_id, sorted_at, and number, a credit's request number.
+
+    A list is ordered by sorted_at, number and item_id, all descending.
+    """
+    known = customers.select(F.col("id").alias("customer_id"))
+    none = F.lit(None).cast("long")
+
+    def entries(name: str, df: DataFrame, item, at: str, number=none) -> DataFrame:
+        return df.select(F.lit(name).alias("list"), item.alias("item_id"), F.col(at).alias("sorted_at"), number.alias("number"))
+    return (entries("customers", customers, F.col("id"), "created_at")
+            .unionByName(entries("invoices", invoices.join(known, "customer_id", "left_semi"), F.col("id"), "created_at"))
+            .unionByName(entries("credits", credits.join(known, "customer_id", "left_semi"), F.col("seq").cast("string"), "created_at", F.col("seq")))
+            .unionByName(entries("anomalies", flags.join(known, "customer_id", "left_semi"), F.col("id"), "flagged_at")))
+
+
+def newest_first() -> list:
+    return [F.desc(c) for c in ("sorted_at", "number", "item_id")]
+
+
+def list_pages(entries: DataFrame, size: int, keep) -> DataFrame:
+    """All entries with their page and rank; ``has_next`` is true on full pages."""
+    placed = with_position(entries, ["list", *newest_first()], keep)
+    lists = placed.groupBy("list").agg(F.min("position").alias("first"), F.count("*").alias("n"))
+    place = F.col("position") - F.col("first")
+    page = F.floor(place / size) + 1
+    return placed.join(lists, "list").select("list", page.alias("page"), (place % size + 1).cast("int").alias("rank"), "item_id", "sorted_at",
+                                            (page * size <= F.col("n")).alias("has_next"))
+
+
+def list_page(entries: DataFrame, name: str, size: int, after: tuple | None = None) -> DataFrame:
+    """One page of one list: the entries right after ``after``, the (sorted_at, item_id) of the last one seen."""
+    rows = entries.filter(F.col("list") == name)
+    if after is not None:
+        at, item = F.lit(instant(after[0])), after[1]
+        below = F.col("number") < int(item) if name == "credits" else F.col("item_id") < item
+        rows = rows.filter((F.col("sorted_at") < at) | ((F.col("sorted_at") == at) & below))
+    top = rows.orderBy(*newest_first()).limit(size)
+    return top.select("list", F.row_number().over(Window.orderBy(*newest_first())).cast("int").alias("rank"), "item_id", "sorted_at",
+                      (F.count("*").over(Window.partitionBy("list")) == size).alias("has_next"))
+
+
+# -- one tenant, one invoice ---------------------------------------------------------------------
+def tenant_records(customer_id, events: DataFrame, invoices: DataFrame, lines: DataFrame, record_id: str | None = None) -> DataFrame:
+    """All records of one tenant, or the one with ``record_id``: kind, id, invoice_id, status, units, total_minor.
+
+    Invoice lines belong to the invoice's customer. The tenant's id and the record's id are compared in
+    the scans. Another tenant's record is not found, just like an unknown one.
+    """
+    none = F.lit(None)
+    own = invoices.filter(F.col("customer_id") == customer_id)
+    parts = [unique_events(events, "customer_id", "status", "units").filter(F.col("customer_id") == customer_id)
+             .select(F.lit("event").alias("kind"), "id", none.cast("string").alias("invoice_id"), "status", "units", none.cast("long").alias("total_minor")),
+             own.select(F.lit("invoice").alias("kind"), "id", none.cast("string").alias("invoice_id"), "status", none.cast("long").alias("units"), "total_minor"),
+             lines.join(own.select(F.col("id").alias("invoice_id")), "invoice_id", "left_semi")
+             .select(F.lit("line").alias("kind"), "id", "invoice_id", none.cast("string").alias("status"), "units", "total_minor")]
+    if record_id is not None:
+        parts = [p.filter(F.col("id") == record_id) for p in parts]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterworks.operators import ledger, reports, usage
 from meterworks.plans import settings as S
+from meterworks.session import materialize
 from meterworks.sources.tables import TableFolder
 
 
@@ -163,3 +165,37 @@ def signup_curve(spark: SparkSession, tables_dir: str, as_of: str = S.REPORT_AS_
 def new_customers_this_month(spark: SparkSession, tables_dir: str, as_of: str = S.REPORT_AS_OF) -> DataFrame:
     """Sign-ups in the current UTC calendar month."""
     return reports.new_customers_this_month(TableFolder(spark, tables_dir).customers, as_of)
+
+
+# -- every page of the operator lists --------------------------------------------------------
+def _entries(t: TableFolder) -> DataFrame:
+    return reports.list_entries(t.customers, t.invoices, _credits(t), t.anomaly_flags)
+
+
+def operator_list_pages(spark: SparkSession, tables_dir: str, size: int = 100) -> DataFrame:
+    """All pages of the customer, invoice, credit and anomaly lists."""
+    return reports.list_pages(_entries(TableFolder(spark, tables_dir)), size, lambda df: materialize(df, "list-pages"))
+
+
+def operator_list_page(spark: SparkSession, tables_dir: str, name: str, after: tuple | None = None,
+                       size: int = 100) -> DataFrame:
+    """One page of one list, after a given entry."""
+    return reports.list_page(_entries(TableFolder(spark, tables_dir)), name, size, after)
+
+
+# -- one tenant, one invoice --------------------------------------------------------------------
+def tenant_scope(spark: SparkSession, tables_dir: str, email: str = S.TENANT_EMAIL,
+                 record_id: str | None = None) -> DataFrame:
+    """Everything the tenant with this email may see, or one record of it."""
+    t = TableFolder(spark, tables_dir)
+    tenant = t.customers.filter(F.col("email") == email).agg(F.min("id")).first()[0]
+    return reports.tenant_records(tenant, t.usage_events, t.invoices, t.invoice_line_items, record_id)
+
+
+def invoice_lines_of(spark: SparkSession, tables_dir: str, invoice_id: str | None = None) -> DataFrame:
+    """The line items of an invoice; without an id, of the one with the greatest total."""
+    t = TableFolder(spark, tables_dir)
+    if invoice_id is None:
+        top = t.invoices.orderBy(F.desc("total_minor"), "id").select("id").first()
+        invoice_id = top["id"] if top else None
+    return reports.invoice_lines(t.invoice_line_items, F.lit(invoice_id))

@@ -33,3 +33,5 @@ TOTALS_START = "2026-06-01T00:00:00Z"
 TOTALS_END = "2026-06-30T23:59:59.999999Z"
 # Operator customer search text.
 CUSTOMER_SEARCH = "LAB"
+# The tenant whose records are shown.
+TENANT_EMAIL = "billing@hyperion-sandbox.example"
