@@ -115,6 +115,24 @@ def rate_period_usage(spark: SparkSession, tables_dir: str, as_of: str = S.INVOI
                         F.col("line_total").alias("total_minor"))
 
 
+def compare_plan_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every customer's usage would have cost on every plan."""
+    t = TableFolder(spark, tables_dir)
+    return rating.compare_plan_costs(t.customers, metering.hourly_windows(t.usage_events), t.plan_assignments, t.price_plans)
+
+
+def explain_invoice_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every invoice should have charged, and why its total differs."""
+    t = TableFolder(spark, tables_dir)
+    return reconcile.explain_invoice_totals(t.usage_events, t.invoices, t.invoice_line_items, t.plan_assignments, t.price_plans)
+
+
+def charge_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly charges by API key and endpoint."""
+    t = TableFolder(spark, tables_dir)
+    return reconcile.charge_breakdown(t.usage_events, t.plan_assignments, t.price_plans)
+
+
 def billing_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer: events, invoices and total billed."""
     t = TableFolder(spark, tables_dir)
