@@ -128,7 +128,9 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, short_items: bool = True)
     touched = scratch.keep(reduce(DataFrame.unionByName, values)
                            .join(index.select("run").distinct(), "run", "left_semi").select("row").distinct())
 
-    worded = docs.join(touched, "row", "left_semi").select("row", word_list(F.col("text")).alias("words"))
+    # From here on only the texts of touched documents are read.
+    texts = scratch.keep(docs.join(touched, "row", "left_semi").select("row", "text"))
+    worded = texts.select("row", word_list(F.col("text")).alias("words"))
     places = worded.select("row", F.explode(F.array_distinct(chosen_runs(words))).alias("r")).select("row", "r.at", "r.run")
     runs = reduce(DataFrame.unionByName, [places, *short_runs(worded)])
     start = F.col("at") - F.col("lead")
@@ -137,14 +139,18 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, short_items: bool = True)
     hits = scratch.keep(hits)
 
     # A hit counts if the whole window stands in the document's text.
-    joined = docs.join(hits, "row", "left").select("doc_id", word_list(F.col("text")).alias("words"), "hits")
-    same = F.filter(F.coalesce("hits", F.array().cast(hits.schema["hits"].dataType)),
-                    lambda h: F.xxhash64(F.lit(1), F.slice(F.col("words"), h["start"], h["span"])) == h["window"])
+    joined = texts.join(hits, "row").select("row", word_list(F.col("text")).alias("words"), "hits")
+    same = F.filter("hits", lambda h: F.xxhash64(F.lit(1), F.slice(F.col("words"), h["start"], h["span"])) == h["window"])
     names = F.transform(F.col("found"), lambda h: h["item_id"].cast("string"))
-    checked = joined.select("doc_id", F.explode(F.array(F.struct(
-        F.size("words").cast("long").alias("n_words"), same.alias("found")))).alias("d")).select("doc_id", "d.*")
-    return checked.select("doc_id", "n_words", _covered(F.col("found")).alias("n_hit"),
-                          F.array_sort(F.array_distinct(names)).alias("items"))
+    found = scratch.keep(joined.select("row", F.explode(F.array(same)).alias("found"))
+                         .select("row", _covered(F.col("found")).alias("n_hit"), F.array_sort(F.array_distinct(names)).alias("items"))
+                         .dropDuplicates(["row"]))
+
+    # All documents meet the hits as ids and numbers, without their texts.
+    counted = docs.select("doc_id", "row", F.size(word_list(F.col("text"))).cast("long").alias("n_words"))
+    return counted.join(found, "row", "left").select(
+        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
 
 def document_contamination(spark: SparkSession, tables: str) -> DataFrame:
