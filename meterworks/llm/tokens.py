@@ -62,14 +62,18 @@ def encoder(path: str) -> Encode:
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         return lambda texts: [np.array(x, np.uint32) for x in model.encode(texts, num_threads=1)]
 
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-    own = Tokenizer.from_file(path)
-    own.no_truncation()
-    own.no_padding()
+    @functools.cache
+    def own():
+        """The file's own library, which most texts do not need beside the faster one."""
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+        found = Tokenizer.from_file(path)
+        found.no_truncation()
+        found.no_padding()
+        return found
 
     def by_library(texts: list[str]) -> list[np.ndarray]:
-        return [np.array(x.ids, np.uint32) for x in own.encode_batch(texts, add_special_tokens=False)]
+        return [np.array(x.ids, np.uint32) for x in own().encode_batch(texts, add_special_tokens=False)]
 
     with open(path, encoding="utf-8") as f:
         spec = json.load(f)

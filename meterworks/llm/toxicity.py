@@ -7,6 +7,8 @@ the values. Evidence anywhere in a long text counts as much as in a short one.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -72,37 +74,48 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
-def _frequent(pieces: list[Chunk]) -> np.ndarray:
-    """Runs that at least ``MIN_DOCUMENTS`` of the texts hold."""
-    held = [np.unique(one) for c in pieces for size in SIZES for doc, run in [_runs(c, size)]
-            for one in np.split(run, np.flatnonzero(np.diff(doc)) + 1)]
-    runs, n = np.unique(np.concatenate(held or [np.zeros(0, np.uint64)]), return_counts=True)
-    return runs[n >= MIN_DOCUMENTS]
+def _frequent(pieces: Iterator[Chunk]) -> np.ndarray:
+    """Runs that at least ``MIN_DOCUMENTS`` of the texts hold, counted piece by piece."""
+    runs, counts = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+    for piece in pieces:
+        held = [np.unique(one) for size in SIZES for doc, run in [_runs(piece, size)]
+                for one in np.split(run, np.flatnonzero(np.diff(doc)) + 1)]
+        new, n = np.unique(np.concatenate(held), return_counts=True)
+        every = np.union1d(runs, new)
+        total = np.zeros(len(every), np.int32)
+        total[np.searchsorted(every, runs)] += counts
+        total[np.searchsorted(every, new)] += n.astype(np.int32)
+        runs, counts = every, total
+    return runs[counts >= MIN_DOCUMENTS]
 
 
 def fit(texts: pa.Array, toxic: np.ndarray) -> Model:
-    """Learn from texts and 0/1 labels. Without both classes, every score is the class's share."""
+    """Learn from texts and 0/1 labels. Without both classes, every score is the class's share.
+
+    Texts are read in pieces, and only the runs that the model keeps are held with their documents.
+    """
     share = (toxic.sum() + 0.5) / (len(toxic) + 1)
     prior = float(np.log(share / (1 - share)))
     yes, no = np.flatnonzero(toxic == 1), np.flatnonzero(toxic == 0)
     if not len(yes) or not len(no):
         return Model(np.zeros(0, np.uint64), np.zeros(0), prior)
-    few = min(len(yes), len(no))
-    runs = np.union1d(*[_frequent(list(chunks(texts.take(pa.array(rows[:few]))))) for rows in (yes, no)])
+    runs = np.union1d(*[_frequent(chunks(texts.take(pa.array(rows)))) for rows in (yes, no)])
 
-    def occurrences(model: Model) -> tuple[np.ndarray, np.ndarray]:
-        found = [(d + c.first, f) for c in chunks(texts) for d, f in [model.found(c)]]
-        return np.concatenate([d for d, _ in found]), np.concatenate([f for _, f in found])
+    def occurrences(model: Model) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for c in chunks(texts):
+            doc, feature = model.found(c)
+            yield doc + c.first, feature
 
-    doc, feature = occurrences(Model(runs, np.zeros(len(runs)), 0))
-    counts = [np.bincount(feature[toxic[doc] == k], minlength=len(runs)) for k in (1, 0)]
+    candidates, counts = Model(runs, np.zeros(len(runs)), 0), np.zeros((2, len(runs)), np.int64)
+    for doc, feature in occurrences(candidates):
+        for k in (0, 1):
+            counts[1 - k] += np.bincount(feature[toxic[doc] == k], minlength=len(runs))
     shares = [(c + 0.5) / (len(rows) + 1) for c, rows in zip(counts, (yes, no))]
     ratio = np.log(shares[0] / shares[1])
     best = np.sort(np.argsort(-np.abs(shares[0] - shares[1]) * np.abs(ratio), kind="stable")[:FEATURES])
-    place = np.full(len(runs), -1)
-    place[best] = np.arange(len(best))
-    kept = place[feature] >= 0
-    doc, feature, value = doc[kept], place[feature[kept]], ratio[feature[kept]]
+    runs, ratio = runs[best], ratio[best]
+    doc, feature = map(np.concatenate, zip(*occurrences(Model(runs, ratio, 0))))
+    value = ratio[feature]
 
     # Logistic regression with momentum; both classes weigh the same, however rare one is.
     weights, bias, n = np.zeros(len(best)), 0.0, len(toxic)
@@ -114,7 +127,7 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> Model:
         speed = 0.9 * speed - RATE * (np.bincount(feature, error[doc] * value, len(best)) + PENALTY * weights)
         drift = 0.9 * drift - RATE * error.sum()
         weights, bias = weights + speed, bias + drift
-    return Model(runs[best], weights * ratio[best], bias)
+    return Model(runs, weights * ratio, bias)
 
 
 def toxicity_scores(docs: DataFrame, training: DataFrame, text: str = "text") -> DataFrame:
