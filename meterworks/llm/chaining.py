@@ -7,8 +7,7 @@ from difflib import SequenceMatcher
 
 import numpy as np
 
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
-_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
+WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
 class BestBefore:
@@ -76,6 +75,46 @@ def _pairs(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return partner
 
 
+def _aligned(a: np.ndarray, b: np.ndarray, known: list[tuple[int, int]]) -> np.ndarray:
+    """Partner in ``b`` of each word of ``a``, or -1, given ascending matches."""
+    steps = [(0, 0)]
+    for x, y in known:
+        if x > steps[-1][0] and y >= steps[-1][1] or (x, y) == (0, 0):
+            steps.append((x, y))
+    x, y = np.array([*steps, (len(a), len(b))]).T
+    # Between matches at equal distance, words mostly agree in place: compare a whole run of them at once.
+    turns = np.flatnonzero(np.diff(np.diff(x) == np.diff(y), prepend=False, append=False))
+    partner = np.full(len(a), -1)
+
+    def fill(k: int) -> None:
+        found = _pairs(a[x[k]:x[k + 1]], b[y[k]:y[k + 1]])
+        partner[x[k]:x[k + 1]] = np.where(found >= 0, found + y[k], -1)
+
+    done = 0
+    for low, high in zip(turns[::2], turns[1::2]):
+        for k in range(done, low):
+            fill(k)
+        done = high
+        same = a[x[low]:x[high]] == b[y[low]:y[high]]
+        agree = np.diff(np.concatenate([[0], np.cumsum(same)])[x[low:high + 1] - x[low]])
+        if (2 * agree >= np.diff(x[low:high + 1])).all():
+            partner[x[low]:x[high]] = np.where(same, np.arange(y[low], y[high]), -1)
+        else:
+            for k in range(low, high):
+                fill(k)
+    for k in range(done, len(x) - 1):
+        fill(k)
+    return partner
+
+
+def _word_places(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """First characters of the words, and the characters after their last ones."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    inside = (codes != 0x20) & ((codes < 0x09) | (codes > 0x0D))
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    return edges[::2], edges[1::2]
+
+
 def _stretches(gain: np.ndarray, least: int) -> list[tuple[int, int]]:
     """Ranges of at least ``least`` words with the largest sums, best first, not overlapping.
 
@@ -102,20 +141,13 @@ def passages(left: str, right: str, anchors: list[tuple[int, int]], least: int,
     ``anchors`` are characters at which equal words begin in both texts, in order. Returns start
     and end characters in both texts, the words in the left one, and the share that agrees.
     """
-    words = [[(m.start(), m.end()) for m in WORD.finditer(t)] for t in (left, right)]
-    names: dict[str, int] = {}
-    a, b = (np.array([names.setdefault(t[i:j].translate(_LOWER), len(names)) for i, j in w], np.int64)
-            for t, w in zip((left, right), words))
-    at = [{i: n for n, (i, _) in enumerate(w)} for w in words]
-    known = [(at[0][i], at[1][j]) for i, j in anchors if i in at[0] and j in at[1]]
-    partner, (i, j) = [], (0, 0)
-    for x, y in [*known, (len(a), len(b))]:
-        if x < i or y < j:
-            continue
-        found = _pairs(a[i:x], b[j:y])
-        partner.append(np.where(found >= 0, found + j, -1))
-        i, j = x, y
-    partner = np.concatenate(partner)
+    (starts, ends), (others, other_ends) = _word_places(left), _word_places(right)
+    names: dict[bytes, int] = {}
+    # lower() of bytes changes A-Z only
+    a, b = (np.array([names.setdefault(w, len(names)) for w in WORD.findall(t.encode("utf-8", "surrogatepass").lower())], np.int64)
+            for t in (left, right))
+    at = [{i: n for n, i in enumerate(s.tolist())} for s in (starts, others)]
+    partner = _aligned(a, b, [(at[0][i], at[1][j]) for i, j in anchors if i in at[0] and j in at[1]])
     # Agreement adds one; a word without partner, on either side, takes away what keeps the
     # sum positive only at the wanted identity.
     loss = identity / (1 - identity)
@@ -126,6 +158,6 @@ def passages(left: str, right: str, anchors: list[tuple[int, int]], least: int,
     out = []
     for begin, end in _stretches(gain, least):
         agree = partner[begin:end][partner[begin:end] >= 0]
-        out.append((words[0][begin][0], words[0][end - 1][1], words[1][agree[0]][0], words[1][agree[-1]][1],
-                    end - begin, len(agree) / max(end - begin, int(agree[-1] - agree[0]) + 1)))
+        out.append((int(starts[begin]), int(ends[end - 1]), int(others[agree[0]]), int(other_ends[agree[-1]]), end - begin,
+                    len(agree) / max(end - begin, int(agree[-1] - agree[0]) + 1)))
     return [p for p in out if p[-1] >= identity]

@@ -188,17 +188,19 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, identity: float =
     first = scratch.keep(first)
     near = scratch.keep(seeds.drop("leads").join(first, "seed").groupBy("doc_id").agg(
         F.collect_list(F.struct("other_id", "place", "there", "seed")).alias("near")))
+    scratch.drop(first)
 
     keys = scratch.keep(docs.join(near, "doc_id").select("doc_id", "text", "near")
                         .mapInArrow(_long_keys(least_words), "key long, doc_id long, place long, last long"))
     first = (keys.groupBy("key").agg(F.min("doc_id").alias("other_id"), F.max("doc_id").alias("end"),
                                      F.min(F.struct("doc_id", "place", "last")).alias("m"))
              .where("other_id < end").select("key", "other_id", F.col("m.place").alias("there"), F.col("m.last").alias("last_there")))
-    far = (keys.join(scratch.keep(first), "key").where("doc_id > other_id").groupBy("doc_id")
+    first = scratch.keep(first)
+    far = (keys.join(first, "key").where("doc_id > other_id").groupBy("doc_id")
            .agg(F.collect_list(F.struct("other_id", "place", "there", "last", "last_there")).alias("far")))
     found = scratch.keep(near.join(far, "doc_id", "left").select("doc_id", "near", "far").mapInArrow(
         _chained, "doc_id long, other_id long, chain int, here array<int>, there array<int>"))
-    scratch.drop(near, keys)
+    scratch.drop(near, keys, first)
 
     # Both texts around a chain, cut out where the texts are, then brought together.
     key = ["doc_id", "other_id", "chain"]
