@@ -139,7 +139,8 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, short_items: bool = True)
     hits = scratch.keep(hits)
 
     # A hit counts if the whole window stands in the document's text.
-    joined = texts.join(hits, "row").select("row", word_list(F.col("text")).alias("words"), "hits")
+    # Copies make both tables look small on disk, so neither is broadcast.
+    joined = texts.join(hits.hint("merge"), "row").select("row", word_list(F.col("text")).alias("words"), "hits")
     same = F.filter("hits", lambda h: F.xxhash64(F.lit(1), F.slice(F.col("words"), h["start"], h["span"])) == h["window"])
     names = F.transform(F.col("found"), lambda h: h["item_id"].cast("string"))
     found = scratch.keep(joined.select("row", F.explode(F.array(same)).alias("found"))
