@@ -5,7 +5,9 @@ bins and keeps each bin's minimum; bins that stay empty borrow from a bin drawn
 that short texts get full signatures too. Runs of bins form bands, and documents that agree
 on a band share a bucket. In a bucket, members are compared only with a few central members
 (the hubs), so comparisons grow with the number of members, not of pairs. Members that the hubs do
-not settle meet other hubs in the next pass, until a pass finds no further link.
+not settle meet other hubs in the next pass, as long as a pass settles half of what is open. What
+then is left are families of texts about as similar as the threshold, and outsiders of large groups:
+these are compared block by block, and no pairs but links are written.
 Every link is confirmed on the full shingle sets.
 """
 
@@ -25,6 +27,8 @@ from meterworks.llm.text import chunks, mix, multipliers, shingle_sets
 BANDS, BAND_ROWS = 32, 4
 BINS = BANDS * BAND_ROWS
 HUBS = 4    # members of a bucket with whom all others are compared in one pass
+BLOCK_ROWS, BLOCK_SHINGLES = 256, 1 << 19   # about how much of a bucket one block holds
+SLICE = 4096    # shingles that are compared at once
 
 #: Row i: the order in which bin i looks for a bin to borrow from, itself first.
 _LENDERS = np.argsort(mix(np.arange(BINS * BINS, dtype=np.uint64)).reshape(BINS, BINS), axis=1)
@@ -116,15 +120,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     # Documents with equal sets act as one from here on, under their smallest id.
     same = ["set_low", "set_high"]
     sets = scratch.keep(sketches.where("n_shingles > 0 and doc_id is not null")
-                        .groupBy(*same).agg(F.min_by(F.struct("doc_id", "bands"), "doc_id").alias("m"))
-                        .select(*same, F.col("m.doc_id").alias("id"), F.col("m.bands").alias("bands")))
-    slots = sets.select("id", F.explode("bands").alias("bucket"))
+                        .groupBy(*same).agg(F.min_by(F.struct("doc_id", "n_shingles", "bands"), "doc_id").alias("m"))
+                        .select(*same, F.col("m.doc_id").alias("id"), "m.n_shingles", "m.bands"))
+    slots = sets.select("id", "n_shingles", F.explode("bands").alias("bucket"))
     sizes = slots.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     shared = scratch.keep(slots.join(sizes, "bucket"))
     links = _links(docs, shared, shingle_words, percent, scratch)
 
     roots = components(links, scratch)
-    named = sets.drop("bands").join(roots, "id", "left").select(*same, F.coalesce("root", "id").alias("root"))
+    named = sets.drop("bands", "n_shingles").join(roots, "id", "left").select(*same, F.coalesce("root", "id").alias("root"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id"))
     return (sketches.drop("bands").join(named, same, "left")
             .select("doc_id", "n_shingles", component.alias("component_id"))
@@ -137,34 +141,105 @@ def _links(docs: DataFrame, shared: DataFrame, size: int, percent: int, scratch:
     members = scratch.keep(shared.groupBy("id").agg(F.sum("size").alias("company")))
     full = docs.join(members.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
     full = scratch.keep(full.mapInArrow(_full_sets(size), "id long, shingles binary"))
-    open_slots = scratch.keep(shared.join(members, "id").select("bucket", "id", "company", F.col("id").alias("root")))
+    open_slots = scratch.keep(shared.join(members, "id")
+                              .select("bucket", "id", "n_shingles", "company", F.col("id").alias("root")))
+    left = full.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
+    right = full.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
     links = tried = None
-    turn = 0
-    while True:
-        # Hubs differ from turn to turn, but stay near the middle.
-        hubs = (open_slots.groupBy("bucket")
-                .agg(F.array_distinct(F.array(*(_hub(turn + i) for i in range(HUBS)))).alias("hubs")))
+    turn, slots = 0, open_slots.count()
+    while slots:
+        # Hubs differ from turn to turn, but stay near the middle. The first turn's two outer ids are
+        # always distinct, so that it compares all pairs of a bucket of up to three members.
+        outer = [F.min(F.struct("id", "root")), F.max(F.struct("id", "root"))] if tried is None else []
+        inner = [_hub(turn + i) for i in range(HUBS - len(outer))]
+        hubs = open_slots.groupBy("bucket").agg(F.array_distinct(F.array(*inner, *outer)).alias("hubs"))
         pairs = (open_slots.join(hubs, "bucket").select("id", "root", F.explode("hubs").alias("hub"))
                  .where("root != hub.root")
                  .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct())
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = scratch.keep(pairs)
-        left = full.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
-        right = full.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
         found = scratch.keep(pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y")
                              .mapInArrow(_confirmed(percent), "a long, b long"))
         links = found if links is None else links.unionByName(found)
-        if found.isEmpty():
-            return links
         tried = pairs if tried is None else tried.unionByName(pairs)
         turn += HUBS
         roots = components(links, scratch).withColumnRenamed("root", "new")
         named = scratch.keep(open_slots.join(roots, "id", "left")
-                             .select("bucket", "id", "company", F.coalesce("new", "id").alias("root")))
-        # Buckets whose members are all connected by now are done.
-        mixed = named.groupBy("bucket").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r != s")
+                             .select("bucket", "id", "n_shingles", "company", F.coalesce("new", "id").alias("root")))
+        # Buckets whose members are all connected by now are done, and so are those of three.
+        mixed = (named.groupBy("bucket").agg(F.min("root").alias("r"), F.max("root").alias("s"), F.count("*").alias("n"))
+                 .where("r != s and n > 3"))
         open_slots = scratch.keep(named.join(mixed.select("bucket"), "bucket", "left_semi"))
+        before, slots = slots, open_slots.count()
+        if 2 * slots > before:  # hubs settle little more: compare all that is left
+            rest = _cells(open_slots).join(full, "id").groupBy("bucket", "i", "j")
+            return links.unionByName(scratch.keep(rest.applyInArrow(_cell_links(percent), "a long, b long")))
+    return shared.select(F.col("id").alias("a"), F.col("id").alias("b")) if links is None else links
+
+
+def _cells(slots: DataFrame) -> DataFrame:
+    """Deal the members of each bucket into blocks, and pairs of blocks into cells (bucket, i, j).
+
+    Two members meet in a cell unless both belong to the bucket's largest connected group. A large
+    group with few outsiders thus costs one comparison per member and outsider.
+    """
+    groups = slots.groupBy("bucket", "root").agg(
+        F.count("*").alias("n"), F.sum("n_shingles").alias("w"), F.bit_xor(F.xxhash64("id")).alias("who"))
+    buckets = groups.groupBy("bucket").agg(
+        F.sum("n").alias("n"), F.sum("w").alias("w"), F.bit_xor("who").alias("who"),
+        F.max(F.struct("n", "w", "root")).alias("top"))
+    # Several bands can gather the same members; one of these buckets is enough.
+    buckets = buckets.groupBy("n", "w", "who").agg(F.min(F.struct("bucket", "top")).alias("b"))
+
+    def blocks(n: Column, w: Column) -> Column:
+        return F.ceil(F.greatest(n / BLOCK_ROWS, w / BLOCK_SHINGLES)).cast("int")
+    top = F.col("b.top")
+    plan = buckets.select("b.bucket", top.root.alias("top"), blocks(top.n, top.w).alias("tops"),
+                          blocks(F.col("n") - top.n, F.col("w") - top.w).alias("others"))
+    luck = F.xxhash64("id", F.lit(7))
+    block = F.when(F.col("root") == F.col("top"), F.col("others") + F.pmod(luck, "tops")).otherwise(F.pmod(luck, "others"))
+    last = F.when(F.col("block") < F.col("others"), F.col("others") + F.col("tops")).otherwise(F.col("others")) - 1
+    return (slots.join(plan, "bucket").withColumn("block", block.cast("int"))
+            .select("bucket", "id", "root", "block", F.explode(F.sequence(F.lit(0), last)).alias("other"))
+            .select("bucket", "id", "root", "block", F.least("block", "other").alias("i"),
+                    F.greatest("block", "other").alias("j")))
+
+
+def _cell_links(percent: int):
+    """Links between the groups that meet in one cell, one for each two groups."""
+    def run(cell: pa.Table) -> pa.Table:
+        ids, roots = cell["id"].to_numpy(), cell["root"].to_numpy()
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in cell["shingles"]]
+        sizes = np.array([len(s) for s in sets])
+        first = cell["block"].to_numpy() == cell["i"].to_numpy()
+        rows = np.flatnonzero(first)
+        columns = np.flatnonzero(~first) if cell["i"][0] != cell["j"][0] else rows
+        both = _overlaps(sets, rows, columns)
+        enough = 100 * both >= percent * (sizes[rows][:, None] + sizes[columns] - both)
+        x, y = np.nonzero(enough & (roots[rows][:, None] != roots[columns]))
+        x, y = rows[x], columns[y]
+        _, one = np.unique(np.sort(np.stack([roots[x], roots[y]], axis=1), axis=1), axis=0, return_index=True)
+        return pa.table({"a": np.minimum(ids[x], ids[y])[one], "b": np.maximum(ids[x], ids[y])[one]})
+    return run
+
+
+def _overlaps(sets: list[np.ndarray], rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """How many shingles the sets numbered ``rows`` share with those numbered ``columns``."""
+    values = np.concatenate(sets)
+    owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    order = np.argsort(values, kind="stable")
+    values, owners = values[order], owners[order]
+    number = np.cumsum(np.diff(values, prepend=values[:1]) != 0)
+    common = np.bincount(number)[number] > 1
+    number, owners = np.unique(number[common], return_inverse=True)[1], owners[common]
+    both = np.zeros((len(rows), len(columns)), np.int64)
+    for start in range(0, int(number[-1]) + 1 if len(number) else 0, SLICE):
+        a, b = np.searchsorted(number, [start, start + SLICE])
+        has = np.zeros((len(sets), SLICE), np.float32)
+        has[owners[a:b], number[a:b] - start] = 1
+        both += (has[rows] @ has[columns].T).astype(np.int64)
+    return both
 
 
 def _hub(turn: int) -> Column:
