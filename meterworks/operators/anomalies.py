@@ -155,3 +155,41 @@ def anomaly_daily_counts(flags: DataFrame, as_of, buckets: int = 12) -> DataFram
             .select("bucket",
                     (F.lit(t) - F.make_dt_interval(days=F.col("bucket") + 1)).alias("bucket_start"),
                     F.coalesce("flags", F.lit(0).cast("bigint")).alias("flags")))
+
+
+def anomaly_history(windows: DataFrame, first_check, last_check) -> DataFrame:
+    """The spike and drop flags that hourly checks from ``first_check`` to ``last_check`` would have
+    opened, and when they would have been resolved.
+
+    A flag opens at the first check whose signal holds and stays open until the first later check
+    without a spike or, for a drop, with usage again. One that is open after the last check has no
+    ``resolved_at``. Nothing is replayed step by step: hours in a row with a spike form one flag, and a
+    drop lies between two hours with usage. A customer has at most one row per hour, so that a
+    customer's windows stay small however many events it sends.
+    Columns: customer_id, signal_type, flagged_at, resolved_at, value, threshold.
+    """
+    first, last = instant(first_check), instant(last_check)
+    hour = F.expr("INTERVAL 1 HOUR")
+    by_time = Window.partitionBy("customer_id").orderBy("at")
+    w = windows.select("customer_id", "window_start", "units_total", F.unix_timestamp("window_start").alias("at"))
+    month = by_time.rangeBetween(3600 - 30 * 86400, -1)
+
+    def until(check):
+        return F.when(check <= F.lit(last), check)
+    spikes = (w.select("*", F.count("*").over(month).alias("n"), F.sum("units_total").over(month).alias("s"))
+              .filter((F.col("s") > 0) & (F.col("units_total") * F.col("n") > F.col("s") * SPIKE_FACTOR))
+              .withColumn("check", F.col("window_start") + hour)
+              .filter(F.col("check").between(F.lit(first), F.lit(last)))
+              .withColumn("run", F.col("at") - 3600 * F.row_number().over(by_time))
+              .groupBy("customer_id", "run")
+              .agg(F.min(F.struct("check", "units_total", "n", "s")).alias("o"), F.max("check").alias("end"))
+              .select("customer_id", F.lit("usage_spike").alias("signal_type"), F.col("o.check").alias("flagged_at"),
+                      until(F.col("end") + hour).alias("resolved_at"), F.col("o.units_total").cast("double").alias("value"),
+                      (F.col("o.s").cast("double") * SPIKE_FACTOR / F.col("o.n")).alias("threshold")))
+    drops = (w.filter("units_total > 0").withColumn("next", F.lead("window_start").over(by_time))
+             .withColumn("check", F.col("window_start") + hour + hour)
+             .filter(F.col("check").between(F.lit(first), F.lit(last))
+                     & (F.col("next").isNull() | (F.col("next") >= F.col("check"))))
+             .select("customer_id", F.lit("usage_drop").alias("signal_type"), F.col("check").alias("flagged_at"),
+                     until(F.col("next") + hour).alias("resolved_at"), F.lit(0.0).alias("value"), F.lit(1.0).alias("threshold")))
+    return spikes.unionByName(drops)

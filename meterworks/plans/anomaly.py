@@ -75,3 +75,10 @@ def anomaly_feed(spark: SparkSession, tables_dir: str, as_of: str = S.REPORT_AS_
 def anomaly_daily_counts(spark: SparkSession, tables_dir: str, as_of: str = S.REPORT_AS_OF) -> DataFrame:
     """Flags in twelve rolling 24-hour buckets ending at as_of, resolved ones included."""
     return anomalies.anomaly_daily_counts(TableFolder(spark, tables_dir).anomaly_flags, as_of)
+
+
+def anomaly_history(spark: SparkSession, tables_dir: str, first_check: str = S.FIRST_CHECK,
+                    last_check: str = S.INVOICE_RUN_AT) -> DataFrame:
+    """All usage flags that hourly checks over the whole history would have raised."""
+    return anomalies.anomaly_history(metering.hourly_windows(TableFolder(spark, tables_dir).usage_events),
+                                     first_check, last_check)

@@ -133,6 +133,18 @@ def charge_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.charge_breakdown(t.usage_events, t.plan_assignments, t.price_plans)
 
 
+def invalid_key_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly usage billed on keys that were not valid, and the refund it calls for."""
+    t = TableFolder(spark, tables_dir)
+    return reconcile.invalid_key_charges(t.usage_events, t.api_keys, t.plan_assignments, t.price_plans)
+
+
+def forecast_month_bills(spark: SparkSession, tables_dir: str, as_of: str = S.FORECAST_AS_OF) -> DataFrame:
+    """Each customer's expected usage and bill for the running month."""
+    t = TableFolder(spark, tables_dir)
+    return rating.forecast_month_bills(t.customers, t.usage_events, t.plan_assignments, t.price_plans, as_of)
+
+
 def billing_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer: events, invoices and total billed."""
     t = TableFolder(spark, tables_dir)

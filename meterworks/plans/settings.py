@@ -16,6 +16,10 @@ WINDOWS_BUILT_AT = "2026-06-30T18:20:00Z"
 INVOICE_RUN_AT = "2026-07-01T00:00:00Z"
 # Backfill run: bills every earlier month still lacking an invoice.
 BACKFILL_AS_OF = "2026-07-01T06:00:00Z"
+# Mid-month forecast of the running month's bills.
+FORECAST_AS_OF = "2026-06-16T00:00:00Z"
+# First hourly usage check of the replayed history.
+FIRST_CHECK = "2026-01-01T01:00:00Z"
 # Billing months reported by the plan and period-usage reports.
 FIRST_BILLING_MONTH = "2026-01-01T00:00:00Z"
 LAST_BILLING_MONTH = "2026-06-01T00:00:00Z"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from meterworks.operators import rating
 from meterworks.operators.metering import hourly_windows, merge_windows
+from meterworks.sources.tables import TableFolder
 
 
 def plans_df(spark, plans: dict[str, list]):
@@ -196,3 +197,20 @@ def test_keyset_pages_cover_every_row_once(spark):
     assert sorted(seen) == sorted(r[0] for r in rows) and len(seen) == len(set(seen))
     want = [r[0] for r in sorted(rows, key=lambda r: (r[3], r[0]), reverse=True)]
     assert seen == want
+
+
+def test_forecast_beats_the_rate_so_far_and_reads_nothing_later(spark, sf001):
+    t = TableFolder(spark, sf001)
+    as_of = F.lit("2026-06-16T00:00:00Z").cast("timestamp")
+
+    def forecast(events):
+        rows = rating.forecast_month_bills(t.customers, events, t.plan_assignments, t.price_plans, "2026-06-16T00:00:00Z")
+        return {r.customer_id: tuple(r)[1:] for r in rows.collect()}
+    got = forecast(t.usage_events)
+    assert got and got == forecast(t.usage_events.filter(F.col("timestamp") < as_of))
+    june = (t.usage_events.distinct().filter("status = 'normal' and timestamp >= '2026-06-01' and timestamp < '2026-07-01'")
+            .groupBy("customer_id").agg(F.sum("units").alias("units")))
+    actual = {r.customer_id: r.units for r in june.collect()}
+    errors = [(abs(f - actual.get(c, 0)), abs(2 * u - actual.get(c, 0))) for c, (u, f, _) in got.items()]
+    assert sum(e for e, _ in errors) < sum(e for _, e in errors)
+    assert all(f >= u for u, f, _ in got.values())
