@@ -35,6 +35,8 @@ def current_invoices(t: TableFolder, store: Store,
              .unionByName(store.read("invoice_line_items", exclude_commit=x)))
     status = store.read("invoice_status_changes", exclude_commit=x)
     if store.has("invoice_status_changes"):
+        if store.has("withdrawn_status_changes"):
+            status = status.join(store.read("withdrawn_status_changes"), ["invoice_id", "seq"], "left_anti")
         last = (status.groupBy("invoice_id").agg(F.max(F.struct("seq", "status")).alias("_s"))
                 .select(F.col("invoice_id").alias("id"), F.col("_s.status").alias("_new_status")))
         inv = (inv.join(last, "id", "left")
@@ -56,9 +58,18 @@ def current_invoices(t: TableFolder, store: Store,
     return inv, lines
 
 
+def stored_events(store: Store, exclude_commit: str | None = None) -> DataFrame:
+    """Events in the store, without those that an event of an earlier batch has replaced."""
+    events = store.read("usage_events", exclude_commit=exclude_commit)
+    if store.has("superseded_events"):
+        gone = store.read("superseded_events", exclude_commit=exclude_commit)
+        events = events.join(gone, ["request_id", "batch_id"], "left_anti")
+    return events
+
+
 def current_events(t: TableFolder, store: Store, exclude_commit: str | None = None) -> DataFrame:
     """Usage events: the input history plus events the ingest jobs stored."""
-    stored = store.read("usage_events", exclude_commit=exclude_commit).drop("event_month", "batch_id")
+    stored = stored_events(store, exclude_commit).drop("event_month", "batch_id")
     return t.usage_events.unionByName(stored)
 
 

@@ -52,6 +52,7 @@ STORE_TABLES: dict[str, T.StructType] = {
                             ("event_month", T.DateType()), ("batch_id", S)),
     "window_events": _struct(("id", S), ("customer_id", S), ("timestamp", TS), ("units", L),
                              ("status", S), ("event_month", T.DateType())),
+    "superseded_events": _struct(("request_id", S), ("batch_id", S)),
     "processed_events": _struct(("request_id", S), ("processed_at", TS)),
     "batch_receipts": _struct(("batch_id", S), ("seq", L), ("customer_id", S), ("outcome", S),
                               ("reason", S), ("accepted", L), ("duplicate", L)),
@@ -66,6 +67,7 @@ STORE_TABLES: dict[str, T.StructType] = {
                                   ("tier_index", I)),
     "invoice_status_changes": _struct(("invoice_id", S), ("status", S), ("changed_at", TS),
                                       ("seq", L)),
+    "withdrawn_status_changes": _struct(("invoice_id", S), ("seq", L)),
     "line_overrides": _struct(("item_id", S), ("invoice_id", S), ("total_minor", L),
                               ("overridden_at", TS), ("seq", L)),
     "invoice_total_changes": _struct(("invoice_id", S), ("old_total", L), ("new_total", L),

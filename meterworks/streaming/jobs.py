@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from meterworks.operators import anomalies, metering
 from meterworks.operators.common import unique_events
 from meterworks.plans import settings as S
-from meterworks.plans.billing import _store, commit_key, current_flags, current_invoices
+from meterworks.plans.billing import _store, commit_key, current_flags, current_invoices, stored_events
 from meterworks.plans.ingest import ingest_batches, unseen_batches
-from meterworks.plans.ledger import apply_notices
+from meterworks.plans.ledger import apply_notices, settle_in_order
 from meterworks.schemas import TABLES
 from meterworks.sources.store import Store
 from meterworks.sources.tables import TableFolder
@@ -49,8 +49,8 @@ def stream_ingest_events(spark: SparkSession, tables_dir: str, store: Store | No
 
     Every micro-batch is ingested under a commit named for the checkpoint and batch; receipts,
     quarantine and processed ids are written as in the batch job. Request ids never
-    expire and events are never dropped for age. Returns the events stored by the
-    stream so far.
+    expire and events are never dropped for age. Files may arrive in any order: of events with one
+    request id, that of the lowest ``seq`` is kept. Returns the events stored by the stream so far.
     """
     t = TableFolder(spark, tables_dir)
     st = _store(spark, store)
@@ -59,11 +59,11 @@ def stream_ingest_events(spark: SparkSession, tables_dir: str, store: Store | No
     def handle(batch: DataFrame, batch_id: int) -> None:
         commit = f"stream-{commit_key(folder)}-{batch_id:012d}"
         todo = unseen_batches(st, batch, exclude_commit=commit)
-        ingest_batches(t, st, todo, commit)
+        ingest_batches(t, st, todo, commit, any_order=True)
 
     _run(_source(spark, source or t.path("event_batches"), "event_batches", max_files), handle,
          folder)
-    return (st.read("usage_events").filter(F.col("batch_id").isNotNull())
+    return (stored_events(st).filter(F.col("batch_id").isNotNull())
             .select("request_id", "batch_id", "customer_id", "api_key_id", "endpoint", "units",
                     "timestamp", "status"))
 
@@ -119,13 +119,15 @@ def stream_payments(spark: SparkSession, tables_dir: str, store: Store | None =
     """Apply payment notices read as a stream to invoice statuses.
 
     Each micro-batch compares its deliveries with those already processed and records the
-    first ones and the status changes. Returns every invoice with its current status.
+    first ones and the status changes. Files may arrive in any order: the notice of the lowest
+    ``seq`` counts, and what a later one of its delivery did is taken back. Returns every invoice with its current status.
     """
     t = TableFolder(spark, tables_dir)
     st = _store(spark, store)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         apply_notices(t, st, batch, secret)
+        settle_in_order(t, st)
 
     _run(_source(spark, source or t.path("payment_log"), "payment_log", max_files), handle,
          _checkpoint(st, "payments", checkpoint))

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import hmac
+import json
 import os
 import tempfile
+from datetime import datetime
 
 import pyarrow.parquet as pq
+import pytest
 
 from meterworks.operators.metering import hourly_windows
+from meterworks.plans import settings as S
 from meterworks.plans.ingest import ingest_event_batches
+from meterworks.schemas import TABLES
 from meterworks.sources.store import Store
 from meterworks.sources.tables import TableFolder
 from meterworks.streaming import jobs
@@ -65,6 +71,36 @@ def test_stream_ingest_equals_batch_after_restart(spark):
     assert rows(stream_receipts, rc) == rows(receipts, rc)
 
 
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_streams_follow_seq_when_files_arrive_backwards(spark, dataset):
+    tables = str(data_root() / dataset)
+
+    def backwards(name):
+        return staged_source(split_table(os.path.join(tables, f"{name}.parquet"), 3, sort_by=[("seq", "descending")]), 3)
+    cols = ["request_id", "batch_id", "customer_id", "units", "timestamp", "status"]
+    got = jobs.stream_ingest_events(spark, tables, store=Store(spark), source=backwards("event_batches"), max_files=1)
+    assert rows(got, cols) == rows(jobs.stream_ingest_events(spark, tables, store=Store(spark)), cols)
+    paid = jobs.stream_payments(spark, tables, store=Store(spark), source=backwards("payment_log"), max_files=1)
+    cols = ["invoice_id", "status"]
+    assert rows(paid, cols) == rows(jobs.stream_payments(spark, tables, store=Store(spark)), cols)
+
+
+def test_a_notice_that_arrives_late_takes_its_delivery_over(spark, tmp_path):
+    """Made-up notices: one delivery first pays the second invoice, then an earlier row names the first."""
+    tables = str(data_root() / "sf0.001")
+    one, two = (r.id for r in TableFolder(spark, tables).invoices.filter("status = 'issued'").orderBy("id").limit(2).collect())
+    st = Store(spark)
+    for seq, invoice in ((9, two), (4, one)):
+        body = json.dumps({"delivery_id": "d-1", "invoice_id": invoice}).encode()
+        signature = hmac.new(S.PAYMENT_SECRET, body, "sha256").hexdigest()
+        values = {"seq": seq, "body": body, "signature": signature, "received_at": datetime(2026, 7, 1)}
+        log = spark.createDataFrame([tuple(values[f.name] for f in TABLES["payment_log"])], TABLES["payment_log"])
+        log.write.mode("append").parquet(str(tmp_path / "log"))
+        got = jobs.stream_payments(spark, tables, store=st, source=str(tmp_path / "log"))
+        status = dict(rows(got, ["invoice_id", "status"]))
+        assert (status[one], status[two]) == (("paid", "issued") if invoice == one else ("issued", "paid"))
+
+
 def test_stream_windows_equal_batch_for_any_arrival_order(spark):
     tables = str(data_root() / "odd")
     paths = split_table(os.path.join(tables, "usage_events.parquet"), 4)
