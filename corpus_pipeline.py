@@ -24,9 +24,14 @@ LEAST_ITEM_WORDS = 5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Leave out documents whose toxicity score reaches ``TOXIC_FROM``."""
+    """Leave out documents whose toxicity score reaches ``TOXIC_FROM``.
+
+    Null texts are scored as empty ones; repeated rows share their fate. All columns stay as they are.
+    """
     training = labelled_sample(docs, spark.read.parquet(f"{tables}/labels.parquet"), "toxic", SAMPLE_ROWS)
-    return toxicity_scores(docs, training).where(F.col("score") < TOXIC_FROM).select(*docs.columns)
+    scored = toxicity_scores(docs.withColumnRenamed("score", "_own_score"), training)
+    clean = scored.where(F.col("score") < TOXIC_FROM).drop("score")
+    return clean.withColumnRenamed("_own_score", "score").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
