@@ -51,3 +51,12 @@ def test_documents_with_a_whole_short_benchmark_item_go(spark, documents, prose,
     docs = documents([(1, " ".join(prose(20) + question + prose(20))), (2, " ".join(prose(20) + question[:8] + prose(20))),
                       (3, " ".join(prose(20) + phrase + prose(20)))])
     assert {r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()} == {2, 3}
+
+
+def test_a_score_that_documents_bring_along_stays(spark, prose, tmp_path):
+    rows = [(i, " ".join(prose(20) + ["snarkwad"] * (5 * (i % 2))), 7.5) for i in range(40)]  # made-up insult
+    docs = spark.createDataFrame(rows, "doc_id long, text string, score double")
+    spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    left = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
+    assert left.columns == docs.columns
+    assert {r.doc_id: r.score for r in left.collect()} == {i: 7.5 for i in range(0, 40, 2)}
