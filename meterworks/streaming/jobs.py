@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.operators import anomalies, metering
-from meterworks.operators.common import unique_events
 from meterworks.plans import settings as S
-from meterworks.plans.billing import _store, commit_key, current_flags, current_invoices, stored_events
+from meterworks.plans.billing import (_store, commit_key, current_flags, current_invoices, merge_into_window_store,
+                                      stored_events)
 from meterworks.plans.ingest import ingest_batches, unseen_batches
 from meterworks.plans.ledger import apply_notices, settle_in_order
 from meterworks.schemas import TABLES
@@ -29,8 +29,8 @@ def _source(spark: SparkSession, path: str, name: str, max_files: int | None) ->
     return reader.parquet(path)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
-    query = (stream.writeStream.foreachBatch(handler)
+def _run(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
+    query = (stream.writeStream.outputMode(mode).foreachBatch(handler)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -73,31 +73,22 @@ def stream_hourly_windows(spark: SparkSession, tables_dir: str, store: Store | N
                           max_files: int | None = None, as_of: str | None = S.REPORT_AS_OF) -> DataFrame:
     """Keep the hourly window store current while usage events arrive as a stream.
 
-    Each micro-batch keeps events not seen before (copies share an id and a month, so
-    the check reads only the touched months), recomputes the windows of every touched
-    month from all events seen, replaces those months in the window store and then
-    runs anomaly detection on the fresh windows. Events of any age update their hour.
+    The stream's state holds the ids of all events seen and the total of every customer and hour, and
+    neither expires: copies count once and an event of any age updates its hour, without stored
+    events being read again. The totals that a micro-batch changed replace those in the window store;
+    then anomaly detection runs. The state belongs to the checkpoint, so a new checkpoint must read its
+    source from the start.
     """
     t = TableFolder(spark, tables_dir)
     st = _store(spark, store)
     folder = _checkpoint(st, "windows", checkpoint)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(changed: DataFrame, batch_id: int) -> None:
         commit = f"stream-{commit_key(folder)}-{batch_id:012d}"
-        rows = (unique_events(batch, "customer_id", "timestamp", "units", "status")
-                .withColumn("event_month", F.to_date(F.date_trunc("MONTH", "timestamp"))))
-        rows = st.stage(rows, f"window-input-{commit}")
-        months = [r[0] for r in rows.select("event_month").distinct().collect()]
-        if not months:
+        totals = st.stage(changed, f"windows-{commit}")
+        if totals.isEmpty():
             return
-        seen = (st.read("window_events", exclude_commit=commit)
-                .filter(F.col("event_month").isin(months)).select("id"))
-        st.write("window_events", rows.join(seen, "id", "left_anti"), commit,
-                 partition_by=("event_month",))
-        events = st.read("window_events").filter(F.col("event_month").isin(months))
-        windows = (metering.hourly_windows(events)
-                   .withColumn("window_month", F.to_date(F.date_trunc("MONTH", "window_start"))))
-        st.replace_partitions("usage_windows", windows, "window_month", f"windows-{commit}")
+        merge_into_window_store(st, totals, commit)
         if as_of is not None:
             stored = st.read_partitioned("usage_windows").drop("window_month")
             invoices, _ = current_invoices(t, st)
@@ -108,8 +99,8 @@ def stream_hourly_windows(spark: SparkSession, tables_dir: str, store: Store | N
                 .alias("id"), "customer_id", "signal_type", "value", "threshold", "flagged_at",
                 F.lit(None).cast("timestamp").alias("resolved_at")), commit)
 
-    _run(_source(spark, source or t.path("usage_events"), "usage_events", max_files), handle,
-         folder)
+    events = _source(spark, source or t.path("usage_events"), "usage_events", max_files)
+    _run(metering.running_windows(events), handle, folder, mode="update")
     return st.read_partitioned("usage_windows").select("customer_id", "window_start", "units_total")
 
 
