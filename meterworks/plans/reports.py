@@ -80,10 +80,10 @@ def peak_usage_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return usage.peak_usage_day(daily)
 
 
-def recent_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+def recent_activity(spark: SparkSession, tables_dir: str, as_of: str = S.REPORT_AS_OF) -> DataFrame:
     """Latest events and invoices and the newest unpaid invoice per tenant."""
     t = TableFolder(spark, tables_dir)
-    return usage.recent_activity(t.usage_events, t.invoices, t.customers)
+    return usage.recent_activity(t.usage_events, t.invoices, t.customers, as_of)
 
 
 def customer_dashboard(spark: SparkSession, tables_dir: str, as_of: str = S.DASHBOARD_AS_OF) -> DataFrame:
