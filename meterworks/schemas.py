@@ -50,8 +50,7 @@ LINE = T.StructType([T.StructField("tier_index", I, True), T.StructField("descri
 STORE_TABLES: dict[str, T.StructType] = {
     "usage_events": _struct(*[(f.name, f.dataType) for f in TABLES["usage_events"].fields],
                             ("event_month", T.DateType()), ("batch_id", S)),
-    "window_events": _struct(("id", S), ("customer_id", S), ("timestamp", TS), ("units", L),
-                             ("status", S), ("event_month", T.DateType())),
+    "planned_batches": _struct(("batch_id", S)),
     "superseded_events": _struct(("request_id", S), ("batch_id", S)),
     "processed_events": _struct(("request_id", S), ("processed_at", TS)),
     "batch_receipts": _struct(("batch_id", S), ("seq", L), ("customer_id", S), ("outcome", S),

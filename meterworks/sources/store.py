@@ -45,14 +45,18 @@ class Store:
                     out.append(base[len("commit="):])
         return sorted(out)
 
+    def unfinished(self, first: str, last: str) -> list[str]:
+        """Commits of runs that wrote their ``first`` table and stopped before their ``last``."""
+        return sorted(set(self._commits(first)) - set(self._commits(last)))
+
     def has(self, name: str) -> bool:
         return bool(self._commits(name))
 
     # -- reads and writes ----------------------------------------------------------
-    def read(self, name: str, exclude_commit: str | None = None) -> DataFrame:
-        """All committed rows of a table, or an empty frame of its schema."""
+    def read(self, name: str, exclude_commit: str | None = None, commit: str | None = None) -> DataFrame:
+        """All committed rows of a table, or those of one commit, or an empty frame of its schema."""
         schema = STORE_TABLES[name]
-        commits = [c for c in self._commits(name) if c != exclude_commit]
+        commits = [c for c in self._commits(name) if c != exclude_commit and commit in (None, c)]
         if not commits:
             return self.spark.createDataFrame([], schema)
         paths = [f"{self.root}/{name}/commit={c}" for c in commits]

@@ -121,3 +121,25 @@ def test_the_newest_key_snapshot_counts(spark, sf0001, tables):
     ingest.apply_key_changes(spark, sf0001, store=st)
     keys = ingest.apply_key_changes(spark, str(tables), store=st)
     assert keys.count() == keys.select("id").distinct().count()
+
+
+def test_an_ingest_that_stopped_before_its_receipts_is_completed(spark, tables, monkeypatch):
+    """More batches arrive after the stop; the events of the first ones must not count as duplicates."""
+    batches = TableFolder(spark, str(tables)).event_batches.toArrow().sort_by("seq")
+    half = batches.num_rows // 2
+    whole, st = Store(spark), Store(spark)
+    want = set(map(str, ingest.ingest_event_batches(spark, str(tables), store=whole).collect()))
+    write = Store.write
+
+    def stopped(self, name, *args, **kwargs):
+        if name == "batch_receipts":
+            raise InterruptedError
+        write(self, name, *args, **kwargs)
+    replace(batches.slice(0, half), tables, "event_batches")
+    monkeypatch.setattr(Store, "write", stopped)
+    with pytest.raises(InterruptedError):
+        ingest.ingest_event_batches(spark, str(tables), store=st)
+    monkeypatch.undo()
+    replace(batches, tables, "event_batches")
+    assert set(map(str, ingest.ingest_event_batches(spark, str(tables), store=st).collect())) == want
+    assert kept(st, "usage_events") == kept(whole, "usage_events")
