@@ -24,11 +24,12 @@ DEPTHS = (1 / 8, 1 / 4, 1 / 2, 1)   # shares of the lists after which bounds are
 CANDIDATES_PER_RESULT = 8           # below this many, scoring in full is cheaper than reading on
 
 
-def search(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, own: np.ndarray, k: int
+def search(vectors: np.ndarray, ids: np.ndarray, rows: np.ndarray, queries: np.ndarray, own: np.ndarray, k: int
            ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each query its number, and the positions and scores of its k best vectors.
 
-    Vectors whose id is the query's ``own`` are left out; equal scores go to smaller ids.
+    ``rows`` numbers the vectors. The one with the query's ``own`` number is left out; equal scores
+    go to smaller ``ids``.
     """
     n, dims = vectors.shape
     largest = float(np.abs(vectors).max(initial=0)) * float(np.abs(queries).max(initial=0)) * max(dims, 1)
@@ -47,12 +48,12 @@ def search(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, own: np.nd
         # An unread component lies between the last one read and the list's far end.
         low = up @ np.where(from_top, v, ascending[0]).T + down @ np.where(from_bottom, v, ascending[-1]).T
         high = up @ np.where(from_top, v, next_top).T + down @ np.where(from_bottom, v, next_bottom).T
-        low[own[active][:, None] == ids[None, :]] = np.iinfo(np.int64).min if kind is np.int64 else -np.inf
+        low[own[active][:, None] == rows[None, :]] = np.iinfo(np.int64).min if kind is np.int64 else -np.inf
         cut = np.partition(low, n - k - 1, axis=1)[:, n - k - 1] if n > k + 1 else low.min(axis=1)
         open_ = high >= cut[:, None]
         done = (open_.sum(axis=1) <= k * CANDIDATES_PER_RESULT) | (read == n)
         for i in np.flatnonzero(done):
-            at = np.flatnonzero(open_[i] & (ids != own[active[i]]))
+            at = np.flatnonzero(open_[i] & (rows != own[active[i]]))
             scores = v[at] @ q[active[i]]
             best = np.lexsort((ids[at], -scores))[:k]
             yield int(active[i]), at[best], scores[best].astype(np.int64)
@@ -65,22 +66,22 @@ def _block_search(k: int):
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         found: list[list] = [[], [], [], []]
         if left.num_rows and right.num_rows:
-            sides = [(t["vec_id"].to_numpy(), t["query"].to_numpy() if "query" in t.column_names else None,
+            sides = [(t["vec_id"].to_numpy(), t["row"].to_numpy(),
                       np.array([len(x) for x in t["v"].to_pylist()]), t["v"].to_pylist()) for t in (left, right)]
-            (ids, _, size, v), (own, key, q_size, q) = sides
+            (ids, row, size, v), (query_id, own, q_size, q) = sides
             for dims in np.unique(q_size):  # vectors of another length have no product with a query
                 rows, asked = np.flatnonzero(size == dims), np.flatnonzero(q_size == dims)
                 if not dims or not len(rows):
                     continue
                 vs, qs = np.array([v[i] for i in rows], np.int64), np.array([q[i] for i in asked], np.int64)
-                for i, at, scores in search(vs, ids[rows], qs, own[asked], k):
-                    found[0].append(np.full(len(at), own[asked[i]]))
-                    found[1].append(np.full(len(at), key[asked[i]]))
+                for i, at, scores in search(vs, ids[rows], row[rows], qs, own[asked], k):
+                    found[0].append(np.full(len(at), query_id[asked[i]]))
+                    found[1].append(np.full(len(at), own[asked[i]]))
                     found[2].append(ids[rows][at])
                     found[3].append(scores)
         none = [np.zeros(0, np.int64)]
         return pa.table({c: pa.array(np.concatenate(none + f), pa.int64())
-                         for c, f in zip(("query_id", "query", "vec_id", "score"), found)})
+                         for c, f in zip(("query_id", "row", "vec_id", "score"), found)})
     return run
 
 
@@ -90,11 +91,11 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024)
     ``vectors`` needs a bigint ``vec_id`` and an array ``embedding``; other columns are ignored.
     ``is_query``, on ``vec_id``, picks the queries. Components are turned into the integers
     floor(scale * x) first, so scores are exact. Rows without an id, and vectors that are null,
-    empty or hold a null, infinite or undefined component, take no part. Exactly repeated rows
-    count once; a query skips all vectors under its own id.
+    empty or hold a null, infinite or undefined component, take no part. Every other row counts,
+    also one that repeats another; a query skips its own row only.
 
     Returns ``query_id``, ``rank`` (from 1; equal scores go to the smaller id), ``vec_id`` and
-    ``score``, with fewer than ``k`` rows where there are fewer partners. Two different queries
+    ``score``, with fewer than ``k`` rows where there are fewer partners. Two query rows
     under one id get a list each. An empty table gives an empty result.
     """
     scratch = Scratch(vectors.sparkSession, "top-k")
@@ -104,17 +105,18 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024)
         vectors.where(F.col("vec_id").isNotNull() & x.isNotNull() & (F.size(x) > 0)).where(finite)
         .select(F.col("vec_id").cast("long").alias("vec_id"),
                 F.transform(x, lambda c: F.floor(c.cast("double") * scale).cast("long")).alias("v"))
-        .distinct().withColumn("query", F.xxhash64("vec_id", "v")))
+        .withColumn("row", F.monotonically_increasing_id()))
     queries = whole.where(F.coalesce(is_query, F.lit(False)))
     n_vectors = -(-whole.count() // BLOCK_VECTORS) or 1
     n_queries = -(-queries.count() // BLOCK_QUERIES) or 1
-    mine, theirs = F.pmod("query", F.lit(n_vectors)), F.pmod("query", F.lit(n_queries))
-    left = whole.select("vec_id", "v", mine.alias("block"), F.explode(F.sequence(F.lit(0), F.lit(n_queries - 1))).alias("turn"))
-    right = queries.select("vec_id", "v", "query", theirs.alias("turn"),
+    # Both sides must number blocks by the same type, or equal numbers go to different partitions.
+    mine, theirs = (F.pmod(F.xxhash64("row"), F.lit(n)).cast("int") for n in (n_vectors, n_queries))
+    left = whole.select("vec_id", "v", "row", mine.alias("block"), F.explode(F.sequence(F.lit(0), F.lit(n_queries - 1))).alias("turn"))
+    right = queries.select("vec_id", "v", "row", theirs.alias("turn"),
                            F.explode(F.sequence(F.lit(0), F.lit(n_vectors - 1))).alias("block"))
     found = (left.groupBy("block", "turn").cogroup(right.groupBy("block", "turn"))
-             .applyInArrow(_block_search(k), "query_id long, query long, vec_id long, score long"))
-    best = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "vec_id")
+             .applyInArrow(_block_search(k), "query_id long, row long, vec_id long, score long"))
+    best = Window.partitionBy("row").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
