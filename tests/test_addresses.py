@@ -75,3 +75,12 @@ def test_stored_batches_with_missing_and_repeated_addresses(spark):
     uses = [(events[b, p].api_key_id, events[b, p].timestamp, ip) for b, p, ip in addresses if (b, p) in events]
     want = expected(uses, 10, 2)
     assert want and result(ingest.multi_ip_keys(spark, tables)) == want
+
+
+def test_addresses_of_events_are_not_broadcast(spark):
+    events = spark.createDataFrame([("b", 0, "k", START)], "batch_id string, pos int, api_key_id string, timestamp timestamp")
+    addresses = spark.createDataFrame([("b", 0, "10.0.0.1")], "batch_id string, pos int, client_ip string")
+    keys = spark.createDataFrame([("k", "c")], "id string, customer_id string")
+    plan = multi_ip_keys(events, addresses, keys)._jdf.queryExecution().sparkPlan().toString()
+    assert [line for line in plan.splitlines() if "SortMergeJoin [batch_id" in line]
+    assert not [line for line in plan.splitlines() if "BroadcastHashJoin [batch_id" in line]
