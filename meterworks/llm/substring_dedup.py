@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from meterworks.llm.chaining import chains, passages
 from meterworks.llm.scratch import Scratch
+from meterworks.llm.sieve import Sieve
 from meterworks.llm.text import Chunk, Words, chunks, mix, multipliers, runs, winnowed, words
 
 SEED_WORDS, WINDOW = 4, 4       # every 7 words in a row hold a seed, also where each fifth word differs
@@ -37,16 +38,32 @@ def _places(chunk: Chunk, w: Words, at: np.ndarray) -> np.ndarray:
     return ((at - w.bounds[doc]) << 32) + character[w.start[at]] - character[chunk.offsets[doc]]
 
 
-def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _first_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each seed of a text once, at its first place."""
     for batch in batches:
         for chunk in chunks(batch.column(1)):
             w = words(chunk)
             at, seed = winnowed(w, SEED_WORDS, WINDOW)
-            leads = np.zeros(len(at), bool)  # the seed's first place in its text
-            leads[np.unique(seed + w.doc[at].astype(np.uint64) * multipliers(1, 401), return_index=True)[1]] = True
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(seed.view(np.int64)), batch.column(0).take(pa.array(w.doc[at] + chunk.first)),
-                 pa.array(_places(chunk, w, at)), pa.array(leads)], ["seed", "doc_id", "place", "leads"])
+            leads = np.unique(seed + w.doc[at].astype(np.uint64) * multipliers(1, 401), return_index=True)[1]
+            yield _seed_rows(batch, chunk, w, at[leads], seed[leads])
+
+
+def _recurring_seeds(recurs: Sieve):
+    """Seeds at every place, without most of those that only one document holds."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(batch.column(1)):
+                w = words(chunk)
+                at, seed = winnowed(w, SEED_WORDS, WINDOW)
+                found = recurs(seed)
+                yield _seed_rows(batch, chunk, w, at[found], seed[found])
+    return run
+
+
+def _seed_rows(batch: pa.RecordBatch, chunk: Chunk, w: Words, at: np.ndarray, seed: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(seed.view(np.int64)), batch.column(0).take(pa.array(w.doc[at] + chunk.first)), pa.array(_places(chunk, w, at))],
+        ["seed", "doc_id", "place"])
 
 
 def _mixed_runs(w: Words, at: np.ndarray, recurs: np.ndarray, holder: np.ndarray, shift: np.ndarray, size: int) -> np.ndarray:
@@ -181,12 +198,13 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, identity: float =
     """
     scratch = Scratch(docs.sparkSession, "passages")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    seeds = docs.mapInArrow(_seeds, "seed long, doc_id long, place long, leads boolean")
-    first = (seeds.where("leads").groupBy("seed").agg(F.min("doc_id").alias("other_id"), F.max("doc_id").alias("end"),
-                                       F.min_by("place", "doc_id").alias("there"))
+    kind = "seed long, doc_id long, place long"
+    first = (docs.mapInArrow(_first_seeds, kind)
+             .groupBy("seed").agg(F.min("doc_id").alias("other_id"), F.max("doc_id").alias("end"), F.min_by("place", "doc_id").alias("there"))
              .where("other_id < end").drop("end"))
     first = scratch.keep(first)
-    near = scratch.keep(seeds.drop("leads").join(first, "seed").groupBy("doc_id").agg(
+    seeds = docs.mapInArrow(_recurring_seeds(Sieve(first, "seed", bits_per_key=8)), kind)
+    near = scratch.keep(seeds.join(first, "seed").groupBy("doc_id").agg(
         F.collect_list(F.struct("other_id", "place", "there", "seed")).alias("near")))
     scratch.drop(first)
 
