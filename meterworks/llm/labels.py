@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterworks.llm.text import Chunk, chunks
+from meterworks.session import use_small_batches
 
 
 class TextModel(Protocol):
@@ -58,4 +59,5 @@ def with_score(docs: DataFrame, model: TextModel, text: str) -> DataFrame:
         parts = [model.scores(c) for c in chunks(texts)]
         return pa.array(np.concatenate(parts) if parts else np.zeros(0), pa.float64())
 
+    use_small_batches(docs.sparkSession)
     return docs.withColumn("score", score(F.col(text)))

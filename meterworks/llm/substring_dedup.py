@@ -260,6 +260,8 @@ def without_passages(docs: DataFrame, found: DataFrame) -> DataFrame:
             out.append(text)
         return pa.array(out, pa.string())
 
+    # A later filter on the text would otherwise cut a second time, in a second Python worker for each task.
+    rest = rest.asNondeterministic()
     spans = found.groupBy(F.col("doc_id").alias("_holder")).agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
     cut = (docs.join(spans, docs["doc_id"] == F.col("_holder"), "left")
            .withColumn("text", F.when(F.col("_holder").isNull(), F.col("text")).otherwise(rest("text", "_spans"))))

@@ -87,5 +87,13 @@ def test_passage_is_found_where_earlier_documents_hold_parts_of_it(documents, pr
     assert {(r.doc_id, r.other_id, r.n_words) for r in repeated_passages(documents(rows)).collect()} == want
 
 
+def test_texts_are_cut_once_though_a_filter_reads_them(spark, documents):
+    docs = documents([(1, "one two three"), (2, "one two"), (3, None)])
+    found = spark.createDataFrame([(1, 0, 4), (2, 0, 7)], "doc_id long, start int, end int")
+    left = without_passages(docs, found).where("text != ''")
+    assert [(r.doc_id, r.text) for r in left.collect()] == [(1, "two three")]
+    assert left._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_empty_table(documents):
     assert repeated_passages(documents([])).collect() == []
